@@ -10,17 +10,23 @@ Field texts follow the upstream record classes: a JSON string gives its
 content, a JSON number gives its literal text, null or absent gives null.
 An object, array or boolean where a scalar is expected makes the record
 undecodable.
+
+``with_fields`` stages the work as separate projections (object, field
+values, field types), so that each piece is computed once per row and the
+generated code stays small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
+OBJ = "_obj"
+
 
 def parse_object(text: Column) -> Column:
     """VARIANT holding the single JSON object in ``text``, else null."""
@@ -32,77 +38,96 @@ def parse_object(text: Column) -> Column:
     return F.when(single & closed & is_object, first)
 
 
-def field_type(obj: Column, name: str) -> Column:
-    """JSON type name of a top-level field: STRING, BIGINT, DECIMAL(p,s), VOID, OBJECT<...>, ...
+def value_col(name: str) -> Column:
+    return F.col(f"_v_{name}")
+
+
+def type_col(name: str) -> Column:
+    return F.col(f"_t_{name}")
 
-    Null when the field is absent.
+
+def with_fields(df: DataFrame, text: Column, names: list[str]) -> DataFrame:
+    """Add the parsed object, and per field its VARIANT value and JSON type name.
+
+    The type is STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID (JSON null),
+    OBJECT<...>, ARRAY<...> or BOOLEAN, and null when the field is absent.
     """
-    return F.schema_of_variant(F.variant_get(obj, f"$.{name}", "variant"))
+    staged = df.withColumn(OBJ, parse_object(text))
+    staged = staged.withColumns({f"_v_{n}": F.variant_get(F.col(OBJ), f"$.{n}", "variant") for n in names})
+    return staged.withColumns({f"_t_{n}": F.schema_of_variant(value_col(n)) for n in names})
+
 
+def drop_fields(df: DataFrame, names: list[str]) -> DataFrame:
+    return df.drop(OBJ, *[f"_v_{n}" for n in names], *[f"_t_{n}" for n in names])
 
-def is_scalar_field(obj: Column, name: str) -> Column:
+
+def is_scalar(name: str) -> Column:
     """True when the field is absent, null, a string or a number."""
-    t = field_type(obj, name)
+    t = type_col(name)
     return t.isNull() | t.isin("VOID", "STRING") | t.rlike(_NUMERIC_TYPE)
 
 
-def is_integer_field(obj: Column, name: str) -> Column:
+def is_integer(name: str) -> Column:
     """True when the field is absent, null, an integer or a string holding an integer."""
-    t = field_type(obj, name)
-    text = F.variant_get(obj, f"$.{name}", "string")
-    return (
-        t.isNull()
-        | (t == "VOID")
-        | t.rlike(_INTEGER_TYPE)
-        | ((t == "STRING") & text.rlike(_INTEGER_TEXT))
-    )
+    t = type_col(name)
+    text = value_col(name).cast("string")
+    return t.isNull() | (t == "VOID") | t.rlike(_INTEGER_TYPE) | ((t == "STRING") & text.rlike(_INTEGER_TEXT))
 
 
-def field_text(obj: Column, raw: Column, name: str) -> Column:
+def text_of(name: str, raw: Column) -> Column:
     """Text of a scalar field: string content, number literal, or null.
 
     The variant keeps decimal literals exactly; for numbers written with an
     exponent or trailing zeros the literal is recovered from the raw text
     and kept when it denotes the same double.
     """
-    t = field_type(obj, name)
-    as_text = F.variant_get(obj, f"$.{name}", "string")
-    literal = F.regexp_extract(
-        raw, r'"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1
-    )
-    same_number = literal.try_cast("double") == F.variant_get(obj, f"$.{name}", "double")
-    number_text = F.when((literal != "") & same_number, literal).otherwise(as_text)
-    return (
-        F.when(t == "STRING", as_text)
-        .when(t.rlike(_NUMERIC_TYPE), number_text)
+    t = type_col(name)
+    v = value_col(name)
+    as_text = F.variant_get(v, "$", "string")
+    literal = F.regexp_extract(raw, r'"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    number_text = F.when(
+        (literal != "") & (literal.try_cast("double") == F.variant_get(v, "$", "double")), literal
+    ).otherwise(as_text)
+    return F.when(t == "STRING", as_text).when(t.rlike(_NUMERIC_TYPE), number_text)
+
+
+def double_of(name: str, parse_text) -> Column:
+    """A measure field as a DOUBLE without going through its text.
+
+    A JSON number converts exactly as its literal would parse; a JSON string
+    goes through ``parse_text``; anything else is null.
+    """
+    t = type_col(name)
+    v = value_col(name)
+    return F.when(t.rlike(_NUMERIC_TYPE), F.variant_get(v, "$", "double")).when(
+        t == "STRING", parse_text(F.variant_get(v, "$", "string"))
     )
 
 
-def field_bigint(obj: Column, name: str) -> Column:
+def bigint_of(name: str) -> Column:
     """A 64-bit integer field that may also be written as integer text."""
-    t = field_type(obj, name)
-    return F.when(t.rlike(_INTEGER_TYPE), F.variant_get(obj, f"$.{name}", "bigint")).when(
-        t == "STRING", F.variant_get(obj, f"$.{name}", "string").try_cast("bigint")
+    t = type_col(name)
+    v = value_col(name)
+    return F.when(t.rlike(_INTEGER_TYPE), F.variant_get(v, "$", "bigint")).when(
+        t == "STRING", F.variant_get(v, "$", "string").try_cast("bigint")
     )
 
 
+def string_of(name: str) -> Column:
+    """A field's text when it is a string or a number (the variant's rendering), else null."""
+    t = type_col(name)
+    return F.when((t == "STRING") | t.rlike(_NUMERIC_TYPE), F.variant_get(value_col(name), "$", "string"))
+
+
 def is_json_null_text(text: Column) -> Column:
     """True for a null text, an all-white-space text or the JSON literal ``null``."""
     return text.isNull() | text.rlike(r"^\s*$") | (F.trim(text) == "null")
 
 
 def encode_object(fields: dict[str, Column]) -> Column:
-    """JSON object text with every key written, nulls included."""
-    return F.to_json(F.struct(*[c.alias(k) for k, c in fields.items()]), {"ignoreNullFields": "false"})
-
+    """JSON object text with every key written, nulls included.
 
-def field_double(obj: Column, name: str, parse_text) -> Column:
-    """A measure field as a DOUBLE without going through its text.
-
-    A JSON number converts exactly as its literal would parse; a JSON string
-    goes through ``parse_text``; anything else is null.
+    Doubles are written as JSON numbers, and NaN and the infinities as the
+    strings NaN, Infinity and -Infinity.
     """
-    t = field_type(obj, name)
-    return F.when(t.rlike(_NUMERIC_TYPE), F.variant_get(obj, f"$.{name}", "double")).when(
-        t == "STRING", parse_text(F.variant_get(obj, f"$.{name}", "string"))
-    )
+    return F.to_json(F.struct(*[c.alias(k) for k, c in fields.items()]), {"ignoreNullFields": "false"})

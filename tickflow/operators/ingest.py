@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import jsonfields as J
 from tickflow.functions.watchlist import watchlist_items
+from tickflow.operators.split import keep_where, settle
 from tickflow.schemas import RAW_TICK_TEXT
 
 BODY_PAIR = "pair"
@@ -77,21 +78,20 @@ def with_decoded_body(responses: DataFrame) -> DataFrame:
     ``body_pair`` is the body's own pair text, ``trade_id`` a BIGINT (integer
     text accepted), and the seven text fields keep a JSON number's literal.
     """
-    obj = J.parse_object(F.col("body"))
-    fields_ok = J.is_integer_field(obj, TRADE_ID)
+    names = [BODY_PAIR, TRADE_ID, *RAW_TICK_TEXT]
+    staged = J.with_fields(responses, F.col("body"), names)
+    ok = F.col(J.OBJ).isNotNull() & J.is_integer(TRADE_ID)
     for name in [BODY_PAIR, *RAW_TICK_TEXT]:
-        fields_ok = fields_ok & J.is_scalar_field(obj, name)
-    staged = responses.withColumn("_obj", obj)
-    o = F.col("_obj")
-    decodable = o.isNotNull() & fields_ok
+        ok = ok & J.is_scalar(name)
+    staged = staged.withColumn("decodable", ok)
+    d = F.col("decodable")
     cols = {
-        "decodable": decodable,
-        "body_pair": F.when(decodable, J.field_text(o, F.col("body"), BODY_PAIR)),
-        "trade_id": F.when(decodable, J.field_bigint(o, TRADE_ID)),
+        "body_pair": F.when(d, J.text_of(BODY_PAIR, F.col("body"))),
+        "trade_id": F.when(d, J.bigint_of(TRADE_ID)),
     }
     for name in RAW_TICK_TEXT:
-        cols[name] = F.when(decodable, J.field_text(o, F.col("body"), name))
-    return staged.withColumns(cols).drop("_obj")
+        cols[name] = F.when(d, J.text_of(name, F.col("body")))
+    return J.drop_fields(staged.withColumns(cols), names)
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:
@@ -105,9 +105,10 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         .otherwise(F.lit("failed"))
     )
     cause = F.when(~ok, F.col("status").cast("string")).otherwise(F.col("body"))
-    return decoded.withColumn("outcome", outcome).withColumn(
-        "cause", F.when(outcome == "failed", cause)
+    classified = decoded.withColumn("outcome", outcome).withColumn(
+        "cause", F.when(F.col("outcome") == "failed", cause)
     )
+    return settle(classified)
 
 
 def audit(classified: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def audit(classified: DataFrame) -> DataFrame:
 
 def quarantine(classified: DataFrame) -> DataFrame:
     """Failed responses, unchanged, with their cause."""
-    return classified.filter(F.col("outcome") == "failed").select(
+    return keep_where(classified, F.col("outcome") == "failed").select(
         "seq", "arrived_at", "requested_pair", "status", "body", "cause"
     )
 
@@ -127,7 +128,7 @@ RAW_TICK_COLUMNS = ["seq", "pair", "trade_id", *["price", "size", "bid", "ask",
 
 def published_ticks(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw ticks of sent responses, stamped with the polled pair."""
-    return classified.filter(F.col("outcome") == "sent").select(
+    return keep_where(classified, F.col("outcome") == "sent").select(
         "seq",
         F.col("requested_pair").alias("pair"),
         "trade_id",
@@ -145,7 +146,7 @@ def published_ticks(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Every successful, decodable response, watched or not, as raw tick fields."""
     decoded = with_decoded_body(distinct_responses(responses))
-    return decoded.filter(_status_ok(F.col("status")) & F.col("decodable")).select(
+    return keep_where(decoded, _status_ok(F.col("status")) & F.col("decodable")).select(
         "seq",
         "arrived_at",
         F.col("requested_pair").alias("pair"),
@@ -188,7 +189,7 @@ def unwatched_summary(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def body_pair_mismatches(classified: DataFrame) -> DataFrame:
     """Published ticks whose body named another pair than the polled one."""
-    sent = classified.filter(F.col("outcome") == "sent")
+    sent = keep_where(classified, F.col("outcome") == "sent")
     return sent.filter(
         F.col("body_pair").isNotNull() & ~F.col("body_pair").eqNullSafe(F.col("requested_pair"))
     ).select("seq", F.col("requested_pair").alias("pair"), "body_pair")

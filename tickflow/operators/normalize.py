@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import parse_measure
 from tickflow.functions.times import parse_instant
+from tickflow.operators.split import keep_where
 
 MEASURE_TEXT = ["price", "size", "bid", "ask", "volume", "rfq_volume"]
 REJECT_ORDER = ["size", "ask", "bid", "volume", "time", "price"]
@@ -39,7 +40,7 @@ def with_reason(parsed: DataFrame) -> DataFrame:
 
 def typed_ticks(checked: DataFrame, keep: list[str]) -> DataFrame:
     """Accepted ticks in the typed shape; ``id`` is always null, the incoming one dropped."""
-    return checked.filter(F.col("reason").isNull()).select(
+    return keep_where(checked, F.col("reason").isNull()).select(
         *keep,
         F.lit(None).cast("bigint").alias("id"),
         "pair",
@@ -56,9 +57,14 @@ def typed_ticks(checked: DataFrame, keep: list[str]) -> DataFrame:
 
 def rejected_ticks(checked: DataFrame, keep: list[str]) -> DataFrame:
     """Rejected ticks with their reason."""
-    return checked.filter(F.col("reason").isNotNull()).select(*keep, "pair", "reason")
+    return keep_where(checked, F.col("reason").isNotNull()).select(*keep, "pair", "reason")
 
 
 def check_raw(raw: DataFrame) -> DataFrame:
-    """Parse and check decoded raw ticks in one projection."""
+    """Parse and check decoded raw ticks (text fields) in one projection."""
     return with_reason(with_parsed_measures(raw))
+
+
+def check_values(values: DataFrame) -> DataFrame:
+    """Give a reason to raw records already parsed by ``raw_record_values``."""
+    return with_reason(values)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions import jsonfields as J
 from tickflow.functions.numbers import parse_measure
 from tickflow.functions.times import epoch_millis_to_instant, parse_instant
+from tickflow.operators.split import keep_where, settle
 
 RECORD_IDENTITY = ["topic", "partition", "offset"]
 RAW_VALUE_TEXT = ["price", "size", "bid", "ask", "rfq_volume", "volume", "time"]
 TYPED_VALUE_TEXT = ["price", "ask", "bid", "volume", "size", "rfq_volume"]
+RAW_FIELDS = ["pair", "trade_id", *RAW_VALUE_TEXT]
+TYPED_FIELDS = ["pair", "trade_id", *TYPED_VALUE_TEXT, "time"]
+MEASURE_NAMES = ["price", "size", "bid", "ask", "volume", "rfq_volume"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -19,37 +23,61 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_IDENTITY)
 
 
+def _raw_decodable() -> Column:
+    ok = F.col(J.OBJ).isNotNull() & J.is_integer("trade_id")
+    for name in ["pair", *RAW_VALUE_TEXT]:
+        ok = ok & J.is_scalar(name)
+    return ok
+
+
 def decode_raw_records(records: DataFrame) -> DataFrame:
     """Raw topic records to raw tick fields, undecodable records kept visible.
 
     Adds ``key`` as text, ``decoded`` and the fields pair, trade_id and the
     seven texts (a JSON number as its literal), null when not decoded.
     """
-    text = F.col("value").cast("string")
-    staged = records.withColumn("_text", text).withColumn("_obj", J.parse_object(F.col("_text")))
-    o = F.col("_obj")
-    ok = o.isNotNull() & J.is_integer_field(o, "trade_id")
-    for name in ["pair", *RAW_VALUE_TEXT]:
-        ok = ok & J.is_scalar_field(o, name)
+    text = F.col("_text")
+    staged = J.with_fields(records.withColumn("_text", F.col("value").cast("string")), text, RAW_FIELDS)
+    staged = staged.withColumn("decoded", _raw_decodable())
+    ok = F.col("decoded")
     cols = {
         "key": F.col("key").cast("string"),
-        "decoded": ok,
-        "pair": F.when(ok, J.field_text(o, F.col("_text"), "pair")),
-        "trade_id": F.when(ok, J.field_bigint(o, "trade_id")),
+        "pair": F.when(ok, J.text_of("pair", text)),
+        "trade_id": F.when(ok, J.bigint_of("trade_id")),
     }
     for name in RAW_VALUE_TEXT:
-        cols[name] = F.when(ok, J.field_text(o, F.col("_text"), name))
-    return staged.withColumns(cols).drop("_text", "_obj")
-
-
-def _typed_time(o):
-    time_type = J.field_type(o, "time")
-    return (
-        F.when(time_type == "STRING", parse_instant(F.variant_get(o, "$.time", "string")))
-        .when(
-            time_type.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT)$"),
-            epoch_millis_to_instant(F.variant_get(o, "$.time", "bigint")),
-        )
+        cols[name] = F.when(ok, J.text_of(name, text))
+    return settle(J.drop_fields(staged.withColumns(cols), RAW_FIELDS).drop("_text"))
+
+
+def raw_record_values(records: DataFrame) -> DataFrame:
+    """Raw topic records checked and parsed without keeping the field texts.
+
+    Gives ``decoded``, ``pair``, ``trade_id``, ``<measure>_value`` doubles
+    and ``time_value``, the same values that parsing the texts of
+    ``decode_raw_records`` gives: a JSON number converts exactly as its
+    literal parses, and a time written as a number is never an ISO instant.
+    """
+    staged = J.with_fields(records, F.col("value").cast("string"), RAW_FIELDS)
+    staged = staged.withColumn("decoded", _raw_decodable())
+    ok = F.col("decoded")
+    cols = {
+        "pair": F.when(ok, J.string_of("pair")),
+        "trade_id": F.when(ok, J.bigint_of("trade_id")),
+        "time_value": F.when(
+            ok & (J.type_col("time") == "STRING"), parse_instant(F.variant_get(J.value_col("time"), "$", "string"))
+        ),
+    }
+    for name in MEASURE_NAMES:
+        cols[f"{name}_value"] = F.when(ok, J.double_of(name, parse_measure))
+    return settle(J.drop_fields(staged.withColumns(cols), RAW_FIELDS))
+
+
+def _typed_time() -> Column:
+    t = J.type_col("time")
+    v = J.value_col("time")
+    return F.when(t == "STRING", parse_instant(F.variant_get(v, "$", "string"))).when(
+        t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT)$"), epoch_millis_to_instant(F.variant_get(v, "$", "bigint"))
     )
 
 
@@ -60,17 +88,12 @@ def typed_record_values(records: DataFrame) -> DataFrame:
     straight from the JSON values; used where the texts are not needed.
     Tombstones and values that are not one JSON object are dropped.
     """
-    staged = records.withColumn("_obj", J.parse_object(F.col("value").cast("string")))
-    o = F.col("_obj")
-    cols = {
-        "pair": F.when(J.field_type(o, "pair") == "STRING", F.variant_get(o, "$.pair", "string")).when(
-            J.field_type(o, "pair").rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"),
-            F.variant_get(o, "$.pair", "string"),
-        ),
-    }
+    staged = J.with_fields(records, F.col("value").cast("string"), TYPED_FIELDS)
+    cols = {"pair": J.string_of("pair"), "trade_id": J.bigint_of("trade_id"), "time": _typed_time()}
     for name in TYPED_VALUE_TEXT:
-        cols[name] = J.field_double(o, name, parse_measure)
-    return staged.filter(o.isNotNull()).withColumns(cols).drop("_obj")
+        cols[name] = J.double_of(name, parse_measure)
+    out = J.drop_fields(staged.withColumns(cols).withColumn("_is_obj", F.col(J.OBJ).isNotNull()), TYPED_FIELDS)
+    return keep_where(out, F.col("_is_obj")).drop("_is_obj")
 
 
 def decode_typed_records(records: DataFrame) -> DataFrame:
@@ -80,15 +103,10 @@ def decode_typed_records(records: DataFrame) -> DataFrame:
     become text again (a number as its literal), ``time`` an instant read
     from ISO text or from epoch milliseconds.  An incoming ``id`` is ignored.
     """
-    text = F.col("value").cast("string")
-    staged = records.withColumn("_text", text).withColumn("_obj", J.parse_object(F.col("_text")))
-    o = F.col("_obj")
-    time_value = _typed_time(o)
-    cols = {
-        "pair": J.field_text(o, F.col("_text"), "pair"),
-        "trade_id": J.field_bigint(o, "trade_id"),
-    }
+    text = F.col("_text")
+    staged = J.with_fields(records.withColumn("_text", F.col("value").cast("string")), text, TYPED_FIELDS)
+    cols = {"pair": J.text_of("pair", text), "trade_id": J.bigint_of("trade_id"), "time": _typed_time()}
     for name in TYPED_VALUE_TEXT:
-        cols[name] = J.field_text(o, F.col("_text"), name)
-    cols["time"] = time_value
-    return staged.filter(o.isNotNull()).withColumns(cols).drop("_text", "_obj")
+        cols[name] = J.text_of(name, text)
+    out = J.drop_fields(staged.withColumns(cols).withColumn("_is_obj", F.col(J.OBJ).isNotNull()), TYPED_FIELDS)
+    return keep_where(out.drop("_text"), F.col("_is_obj")).drop("_is_obj")

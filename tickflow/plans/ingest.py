@@ -12,6 +12,7 @@ from tickflow.operators import gauges as G
 from tickflow.operators import ingest as I
 from tickflow.operators import quality as Q
 from tickflow.operators import state as S
+from tickflow.operators.split import keep_where, settle
 from tickflow.session import new_output_path
 from tickflow.sources.tables import read_table
 from tickflow.sources.topics import keyed_records, write_records
@@ -174,13 +175,13 @@ def accepted_response_ticks(classified: DataFrame) -> DataFrame:
     for field in ["size", "ask", "bid", "volume", "time", "price"]:
         test = F.col(field).isNull()
         reason = F.when(test, F.lit(field)) if reason is None else reason.when(test, F.lit(field))
-    return parsed.withColumn("reason", reason)
+    return settle(parsed.withColumn("reason", reason))
 
 
 def _response_updates(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = accepted_response_ticks(classified)
-    accepted = checked.filter(F.col("reason").isNull())
-    rejected = checked.filter(F.col("reason").isNotNull()).select("seq", "arrived_at", "pair", "reason")
+    accepted = keep_where(checked, F.col("reason").isNull())
+    rejected = keep_where(checked, F.col("reason").isNotNull()).select("seq", "arrived_at", "pair", "reason")
     return S.updates_from_accepted(accepted, F.col("seq")), rejected
 
 

@@ -30,7 +30,7 @@ def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checked_raw(records: DataFrame) -> DataFrame:
     """Distinct raw records, decoded, parsed and given a reject reason."""
-    return N.check_raw(R.decode_raw_records(R.distinct_records(records)))
+    return N.check_values(R.raw_record_values(R.distinct_records(records)))
 
 
 def raw_topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,8 +45,7 @@ def raw_topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cast_measures_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six measures of every decoded raw tick as doubles."""
-    decoded = R.decode_raw_records(R.distinct_records(raw_records(spark, tables_dir)))
-    parsed = N.with_parsed_measures(decoded.filter("decoded"))
+    parsed = R.raw_record_values(R.distinct_records(raw_records(spark, tables_dir))).filter("decoded")
     return parsed.select(
         "partition", "offset",
         *[F.col(f"{m}_value").alias(m) for m in ["price", "size", "bid", "ask", "volume", "rfq_volume"]],
