@@ -82,6 +82,29 @@ def tick_json_export(spark: SparkSession, tables_dir: str, target: str | None =
     return lines
 
 
+MEASURE_COLUMNS = ["price", "size", "bid", "ask", "volume", "rfq_volume"]
+
+# JDBC URL prefixes of databases whose DOUBLE cannot hold NaN or infinities.
+NO_IEEE_SPECIALS = ("jdbc:derby:", "jdbc:db2:")
+
+
+def _split_specials(rows: DataFrame) -> DataFrame:
+    """Non-finite measures moved into ``<measure>_special`` text columns."""
+    cols = {}
+    for m in MEASURE_COLUMNS:
+        c = F.col(m)
+        special = F.when(F.isnan(c), "NaN").when(c == float("inf"), "Infinity").when(c == float("-inf"), "-Infinity")
+        cols[f"{m}_special"] = special
+        cols[m] = F.when(special.isNull(), c)
+    return rows.withColumns(cols)
+
+
+def _join_specials(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {m: F.coalesce(F.col(m), F.col(f"{m}_special").cast("double")) for m in MEASURE_COLUMNS}
+    )
+
+
 def tick_table_jdbc_roundtrip(
     spark: SparkSession,
     tables_dir: str,
@@ -93,21 +116,28 @@ def tick_table_jdbc_roundtrip(
     """Write the tick table over JDBC and read it back split into ranges of id.
 
     Credentials travel in ``properties`` only.  Writing replaces the target's
-    rows.
+    rows.  ``pair`` is created as VARCHAR(255) and the measures as double
+    precision.  For databases whose doubles cannot hold NaN or infinities
+    (Derby, DB2) such values travel in ``<measure>_special`` text columns
+    and are restored on reading; there ``pair`` keeps the driver's default
+    text type, since Spark binds null strings with that type.
     """
     props = dict(properties or {})
     rows = store(spark, tables_dir)
-    (
-        rows.write.mode("overwrite")
-        .option("createTableColumnTypes", "pair VARCHAR(255)")
-        .jdbc(url, table, properties=props)
-    )
+    specials = url.startswith(NO_IEEE_SPECIALS)
+    writer = (_split_specials(rows) if specials else rows).write.mode("overwrite")
+    if not specials:
+        writer = writer.option("createTableColumnTypes", "pair VARCHAR(255)")
+    writer.jdbc(url, table, properties=props)
     bounds = rows.agg(F.min("id"), F.max("id")).first()
     low, high = int(bounds[0] or 0), int(bounds[1] or 0)
     back = spark.read.jdbc(
         url, table, column="id", lowerBound=low, upperBound=high + 1, numPartitions=partitions, properties=props
     )
-    return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in TB.STORE_COLUMNS])
+    back = back.toDF(*[c.lower() for c in back.columns])
+    if specials:
+        back = _join_specials(back)
+    return back.select(*[F.col(c).cast(rows.schema[c].dataType) for c in TB.STORE_COLUMNS])
 
 
 def ticks_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
