@@ -45,8 +45,13 @@ def chosen_watchlist(settings: DataFrame, setting_id: int) -> DataFrame:
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each landed response once: rows equal in ``seq`` are copies."""
-    return responses.dropDuplicates(["seq"])
+    """Each landed response once.
+
+    Rows equal in ``seq`` are whole-row copies, so a plain ``distinct`` over
+    all columns keeps one of each; unlike ``dropDuplicates(["seq"])`` it
+    plans as a hash aggregate with no string buffers.
+    """
+    return responses.distinct()
 
 
 def watched_responses(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -164,9 +169,11 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 def duplicate_landings(responses: DataFrame) -> DataFrame:
     """Each ``seq`` landed more than once, with its number of copies."""
+    # Copies agree in every column, so grouping by (seq, requested_pair) is
+    # grouping by seq, and keeps the aggregate hash-based.
     return (
-        responses.groupBy("seq")
-        .agg(F.first("requested_pair").alias("requested_pair"), F.count(F.lit(1)).alias("copies"))
+        responses.groupBy("seq", "requested_pair")
+        .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
 

@@ -19,8 +19,12 @@ MEASURE_NAMES = ["price", "size", "bid", "ask", "volume", "rfq_volume"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Each record once: records equal in topic, partition and offset are copies."""
-    return records.dropDuplicates(RECORD_IDENTITY)
+    """Each record once.
+
+    Records equal in topic, partition and offset are whole-row copies, so
+    ``distinct`` keeps one of each as a hash aggregate.
+    """
+    return records.distinct()
 
 
 def _raw_decodable() -> Column:

@@ -43,7 +43,11 @@ def ticks_by_id(store: DataFrame, requests: DataFrame) -> DataFrame:
 def ticks_exist_by_id(store: DataFrame, requests: DataFrame) -> DataFrame:
     """Per find request: whether its tick id is stored (null for a null id)."""
     finds = requests.filter(F.lower(F.trim(F.col("action"))) == "find").select("request_id", "tick_id")
-    ids = store.select(F.col("id").alias("_id"), F.lit(True).alias("_hit"))
+    # Only the stored ids that some request asks for take part in the outer join.
+    asked = finds.select(F.col("tick_id").alias("id")).distinct()
+    ids = store.select("id").join(asked, "id", "left_semi").select(
+        F.col("id").alias("_id"), F.lit(True).alias("_hit")
+    )
     joined = finds.join(ids, finds["tick_id"] == ids["_id"], "left")
     found = F.when(F.col("tick_id").isNull(), F.lit(None).cast("boolean")).otherwise(
         F.coalesce(F.col("_hit"), F.lit(False))
