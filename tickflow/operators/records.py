@@ -61,8 +61,10 @@ def raw_record_values(records: DataFrame) -> DataFrame:
     and ``time_value``, the same values that parsing the texts of
     ``decode_raw_records`` gives: a JSON number converts exactly as its
     literal parses, and a time written as a number is never an ISO instant.
+    Only partition, offset and timestamp of the record are kept.
     """
-    staged = J.with_fields(records, F.col("value").cast("string"), RAW_FIELDS)
+    narrow = records.select("partition", "offset", "timestamp", "value")
+    staged = J.with_fields(narrow, F.col("value").cast("string"), RAW_FIELDS)
     staged = staged.withColumn("decoded", _raw_decodable())
     ok = F.col("decoded")
     cols = {
@@ -74,7 +76,7 @@ def raw_record_values(records: DataFrame) -> DataFrame:
     }
     for name in MEASURE_NAMES:
         cols[f"{name}_value"] = F.when(ok, J.double_of(name, parse_measure))
-    return settle(J.drop_fields(staged.withColumns(cols), RAW_FIELDS))
+    return settle(J.drop_fields(staged.withColumns(cols), RAW_FIELDS).drop("value"))
 
 
 def _typed_time() -> Column:
@@ -90,14 +92,16 @@ def typed_record_values(records: DataFrame) -> DataFrame:
 
     The same doubles that parsing the measure texts would give, computed
     straight from the JSON values; used where the texts are not needed.
-    Tombstones and values that are not one JSON object are dropped.
+    Tombstones and values that are not one JSON object are dropped.  Only
+    partition, offset and timestamp of the record are kept.
     """
-    staged = J.with_fields(records, F.col("value").cast("string"), TYPED_FIELDS)
+    narrow = records.select("partition", "offset", "timestamp", "value")
+    staged = J.with_fields(narrow, F.col("value").cast("string"), TYPED_FIELDS)
     cols = {"pair": J.string_of("pair"), "trade_id": J.bigint_of("trade_id"), "time": _typed_time()}
     for name in TYPED_VALUE_TEXT:
         cols[name] = J.double_of(name, parse_measure)
     out = J.drop_fields(staged.withColumns(cols).withColumn("_is_obj", F.col(J.OBJ).isNotNull()), TYPED_FIELDS)
-    return keep_where(out, F.col("_is_obj")).drop("_is_obj")
+    return keep_where(out.drop("value"), F.col("_is_obj")).drop("_is_obj")
 
 
 def decode_typed_records(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tickflow.operators import ingest as I
 from tickflow.operators import quality as Q
 from tickflow.operators import state as S
 from tickflow.operators.split import keep_where, settle
-from tickflow.session import new_output_path
+from tickflow.session import materialize, new_output_path
 from tickflow.sources.tables import read_table
 from tickflow.sources.topics import keyed_records, write_records
 
@@ -150,7 +150,7 @@ def ingest_outcome_summary(spark: SparkSession, tables_dir: str, setting_id: int
 def poll_gaps(spark: SparkSession, tables_dir: str, setting_id: int = 1, max_gap_seconds: float = 15.0) -> DataFrame:
     """Stretches longer than ``max_gap_seconds`` between consecutive sent polls of a pair."""
     audit = I.audit(_classified(spark, tables_dir, setting_id))
-    sent = audit.filter(F.col("outcome") == "sent")
+    sent = materialize(audit.filter(F.col("outcome") == "sent").select("seq", "arrived_at", "pair"))
     return Q.poll_gaps(sent, max_gap_seconds)
 
 

@@ -12,7 +12,7 @@ from tickflow.operators import records as R
 from tickflow.operators import state as S
 from tickflow.operators.ordering import RECORD_ORDER, record_key
 from tickflow.plans.topics import accepted_ticks, strict_values, typed_records
-from tickflow.session import new_output_path
+from tickflow.session import materialize, new_output_path
 
 KEY_TYPE = "decimal(38,0)"
 
@@ -112,7 +112,7 @@ def export_gauges(spark: SparkSession, tables_dir: str, target: str | None = Non
 def pair_state_history(spark: SparkSession, tables_dir: str, chunk_seconds: int = S.DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """What each pair's gauges read right after every typed record, from registration on."""
     records = R.distinct_records(typed_records(spark, tables_dir))
-    updates = typed_updates(records)
+    updates = materialize(typed_updates(records))
     return S.state_history(updates, RECORD_ORDER, "timestamp", ["partition", "offset", "timestamp"], chunk_seconds)
 
 

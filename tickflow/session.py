@@ -59,3 +59,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the work folder for one job's output."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, for operators that read it twice.
+
+    The rows are written to the shared checkpoint folder, so a lost executor
+    does not force the upstream parsing to run again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
