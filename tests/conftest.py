@@ -12,6 +12,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("tickflow-tests")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
