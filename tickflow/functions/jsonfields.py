@@ -29,13 +29,16 @@ OBJ = "_obj"
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT holding the single JSON object in ``text``, else null."""
+    """VARIANT holding the single JSON object in ``text``, else null.
+
+    The text is parsed inside brackets: it is one JSON value exactly when the
+    result is an array of one element.  That element is an object exactly
+    when the text starts with an opening and ends with a closing brace.
+    """
+    braced = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
     single = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    closed = text.rlike(r"\}\s*$")
-    is_object = F.schema_of_variant(first).startswith("OBJECT")
-    return F.when(single & closed & is_object, first)
+    return F.when(braced & wrapped.isNotNull() & single, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def value_col(name: str) -> Column:

@@ -147,3 +147,20 @@ def stale_pairs(
     state = S.fold_state(typed_updates(upto))
     seen = Q.last_seen(R.typed_record_values(upto), moment)
     return Q.stale_pairs(state, seen, moment, silence_seconds)
+
+
+def strict_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair and measure, the typed records on which the metrics stage stops.
+
+    Such a record updates only the measures before the failing one and never
+    the RFQ volume or spread, so a pair whose producer keeps sending one bad
+    measure shows stale gauges.  Columns: pair, failed_at, records (distinct
+    records), first_at and last_at (least and greatest record timestamp).
+    """
+    strict = strict_values(R.distinct_records(typed_records(spark, tables_dir)))
+    failing = strict.filter(F.col("pair").isNotNull() & F.col("failed_at").isNotNull())
+    return failing.groupBy("pair", "failed_at").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("timestamp").alias("first_at"),
+        F.max("timestamp").alias("last_at"),
+    )
