@@ -46,14 +46,14 @@ def watchlist_filter(spark: SparkSession, tables_dir: str, setting_id: int = 1)
 def ingest_audit(spark: SparkSession, tables_dir: str, setting_id: int = 1, target: str | None = None) -> DataFrame:
     """The outcome of every watched poll, written as an audit table and read back."""
     path = target or new_output_path(spark, "ingest_audit")
-    I.audit(_classified(spark, tables_dir, setting_id)).write.mode("overwrite").parquet(path)
+    I.audit(_classified(spark, tables_dir, setting_id)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def failed_responses(spark: SparkSession, tables_dir: str, setting_id: int = 1, target: str | None = None) -> DataFrame:
     """Watched responses that failed, with their cause, written as a quarantine table."""
     path = target or new_output_path(spark, "failed_responses")
-    I.quarantine(_classified(spark, tables_dir, setting_id)).write.mode("overwrite").parquet(path)
+    I.quarantine(_classified(spark, tables_dir, setting_id)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -91,14 +91,14 @@ def publish(
             "ticks": f"{base}/ticks",
             "topic": f"{base}/topic",
         }
-        I.audit(classified).write.mode("overwrite").parquet(paths["audit"])
-        I.quarantine(classified).write.mode("overwrite").parquet(paths["quarantine"])
-        I.published_ticks(classified).write.mode("overwrite").parquet(paths["ticks"])
+        I.audit(classified).write.mode("errorifexists").parquet(paths["audit"])
+        I.quarantine(classified).write.mode("errorifexists").parquet(paths["quarantine"])
+        I.published_ticks(classified).write.mode("errorifexists").parquet(paths["ticks"])
     finally:
         classified.unpersist()
     ticks = spark.read.parquet(paths["ticks"])
     records = keyed_records(raw_tick_values(ticks), "pair", "value", ["seq"], RAW_TOPIC, RAW_TOPIC_PARTITIONS)
-    write_records(records, ["seq"], topic_target or {"path": paths["topic"], "mode": "overwrite"})
+    write_records(records, ["seq"], topic_target or {"path": paths["topic"]})
     return paths
 
 
@@ -196,10 +196,10 @@ def responses_to_pair_state(
     base = out_dir or new_output_path(spark, "responses_to_pair_state")
     classified = _classified(spark, tables_dir, setting_id).persist()
     try:
-        I.audit(classified).write.mode("overwrite").parquet(f"{base}/audit")
+        I.audit(classified).write.mode("errorifexists").parquet(f"{base}/audit")
         updates, rejected = _response_updates(classified)
-        rejected.write.mode("overwrite").parquet(f"{base}/rejects")
-        S.fold_state(updates).write.mode("overwrite").parquet(f"{base}/pair_state")
+        rejected.write.mode("errorifexists").parquet(f"{base}/rejects")
+        S.fold_state(updates).write.mode("errorifexists").parquet(f"{base}/pair_state")
     finally:
         classified.unpersist()
     return spark.read.parquet(f"{base}/pair_state")
@@ -218,11 +218,11 @@ def responses_to_gauge_samples(
     base = out_dir or new_output_path(spark, "responses_to_gauge_samples")
     classified = _classified(spark, tables_dir, setting_id).persist()
     try:
-        I.audit(classified).write.mode("overwrite").parquet(f"{base}/audit")
+        I.audit(classified).write.mode("errorifexists").parquet(f"{base}/audit")
         updates, rejected = _response_updates(classified)
-        rejected.write.mode("overwrite").parquet(f"{base}/rejects")
+        rejected.write.mode("errorifexists").parquet(f"{base}/rejects")
         marks = S.state_marks(updates, "arrived_at", instant(start), instant(end), period_seconds)
-        G.gauge_samples(marks).write.mode("overwrite").parquet(f"{base}/samples")
+        G.gauge_samples(marks).write.mode("errorifexists").parquet(f"{base}/samples")
     finally:
         classified.unpersist()
     return spark.read.parquet(f"{base}/samples")

@@ -87,12 +87,12 @@ def merge_pair_state(
     base = out_dir or new_output_path(spark, "merge_pair_state")
     records = typed_records(spark, tables_dir)
     boundary = instant(cut)
-    S.fold_state(typed_updates(records.filter(F.col("timestamp") <= boundary))).write.mode("overwrite").parquet(
+    S.fold_state(typed_updates(records.filter(F.col("timestamp") <= boundary))).write.mode("errorifexists").parquet(
         f"{base}/v0"
     )
     stored = spark.read.parquet(f"{base}/v0")
     merged = merge_state(stored, records.filter(F.col("timestamp") > boundary))
-    merged.write.mode("overwrite").parquet(f"{base}/v1")
+    merged.write.mode("errorifexists").parquet(f"{base}/v1")
     return spark.read.parquet(f"{base}/v1")
 
 
@@ -105,7 +105,7 @@ def export_gauges(spark: SparkSession, tables_dir: str, target: str | None = Non
     """Exposition text of the current gauges, written as one ordered text output."""
     path = target or new_output_path(spark, "export_gauges")
     lines = G.exposition_lines(pair_gauges(spark, tables_dir))
-    lines.orderBy("metric", "line_order", "pair").select("line").write.mode("overwrite").text(path)
+    lines.orderBy("metric", "line_order", "pair").select("line").write.mode("errorifexists").text(path)
     return lines.drop("line_order")
 
 

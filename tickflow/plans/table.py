@@ -28,9 +28,12 @@ def archive(ticks: DataFrame, table_path: str, batch_id: str) -> DataFrame:
     New ids start above the greatest id of every other batch and increase
     with arrival order: after a global sort by (timestamp, partition,
     offset), ``monotonically_increasing_id`` grows along the order across
-    partitions.  Returns the rows of this batch as stored.
+    partitions.  A batch already stored is not written again.  Returns the
+    rows of this batch as stored.
     """
     spark = ticks.sparkSession
+    if TT.batch_written(spark, table_path, batch_id):
+        return TT.select_store(TT.read_store(spark, table_path).filter(F.col("batch") == batch_id))
     floor = TT.max_id_outside(spark, table_path, batch_id)
     rows = ticks.orderBy(*RECORD_ORDER).select(
         (F.lit(floor + 1) + F.monotonically_increasing_id()).alias("id"),
@@ -78,7 +81,7 @@ def tick_json_export(spark: SparkSession, tables_dir: str, target: str | None =
     """The whole tick table as JSON lines with nulls written; returns id and line."""
     path = target or new_output_path(spark, "tick_json_export")
     lines = TB.json_lines(store(spark, tables_dir))
-    lines.select("line").write.mode("overwrite").text(path)
+    lines.select("line").write.mode("errorifexists").text(path)
     return lines
 
 
@@ -189,8 +192,8 @@ def ticks_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     rows = store(spark, tables_dir)
     next_id = int(rows.agg(F.max("id")).first()[0] or 0) + 1
     table, refused = TB.upsert(rows, read_table(spark, tables_dir, "tick_saves"), F.lit(next_id))
-    table.write.mode("overwrite").parquet(f"{base}/table")
-    refused.write.mode("overwrite").parquet(f"{base}/refused")
+    table.write.mode("errorifexists").parquet(f"{base}/table")
+    refused.write.mode("errorifexists").parquet(f"{base}/refused")
     return spark.read.parquet(f"{base}/table")
 
 
@@ -198,7 +201,7 @@ def ticks_delete(spark: SparkSession, tables_dir: str, target: str | None = None
     """Remove the ticks delete requests name; write the remaining rows to a new location."""
     path = target or new_output_path(spark, "ticks_delete")
     TB.delete_requested(store(spark, tables_dir), read_table(spark, tables_dir, "tick_requests")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(path)
     return spark.read.parquet(path)
 

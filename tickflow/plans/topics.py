@@ -79,15 +79,15 @@ def normalize(
     paths = {"typed": f"{base}/typed", "rejects": f"{base}/rejects", "topic": f"{base}/topic"}
     checked = checked_raw(raw_records(spark, tables_dir)).persist()
     try:
-        N.typed_ticks(checked, RECORD_COLUMNS).write.mode("overwrite").parquet(paths["typed"])
-        N.rejected_ticks(checked, RECORD_COLUMNS).write.mode("overwrite").parquet(paths["rejects"])
+        N.typed_ticks(checked, RECORD_COLUMNS).write.mode("errorifexists").parquet(paths["typed"])
+        N.rejected_ticks(checked, RECORD_COLUMNS).write.mode("errorifexists").parquet(paths["rejects"])
     finally:
         checked.unpersist()
     typed = _with_source_order(spark.read.parquet(paths["typed"]))
     records = keyed_records(
         typed_values(typed), "pair", "value", RECORD_ORDER_SOURCE, TYPED_TOPIC, TYPED_TOPIC_PARTITIONS
     )
-    write_records(records, RECORD_ORDER_SOURCE, topic_target or {"path": paths["topic"], "mode": "overwrite"})
+    write_records(records, RECORD_ORDER_SOURCE, topic_target or {"path": paths["topic"]})
     return paths
 
 
@@ -114,7 +114,7 @@ def normalize_raw_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_invalid_ticks(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Raw records that typing rejects, with the first reason, written as a table."""
     path = target or new_output_path(spark, "reject_invalid_ticks")
-    N.rejected_ticks(checked_raw(raw_records(spark, tables_dir)), RECORD_COLUMNS).write.mode("overwrite").parquet(path)
+    N.rejected_ticks(checked_raw(raw_records(spark, tables_dir)), RECORD_COLUMNS).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -70,4 +70,4 @@ def write_records(records: DataFrame, order: list[str], target: dict) -> None:
             **target["kafka"]
         ).save()
         return
-    records.orderBy("partition", *order).write.mode(target.get("mode", "append")).parquet(target["path"])
+    records.orderBy("partition", *order).write.mode(target.get("mode", "errorifexists")).parquet(target["path"])
