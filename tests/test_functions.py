@@ -97,8 +97,9 @@ def test_json_field_types_and_texts(spark):
     # Made-up tick bodies with numbers, quoted integers and nested values.
     body = '{"price": 0.0007, "size": 1e3, "bid": 12345678.9, "ask": "x", "volume": 1.50, "trade_id": "123", "time": {"a": 1}}'
     staged = _decode(spark, [body], ["price", "size", "bid", "ask", "volume", "trade_id", "time"])
+    staged = J.with_number_literals(staged, F.col("body"), ["price", "size", "bid", "ask", "volume"])
     row = staged.select(
-        *[J.text_of(n, F.col("body")).alias(n) for n in ["price", "size", "bid", "ask", "volume"]],
+        *[J.text_of(n).alias(n) for n in ["price", "size", "bid", "ask", "volume"]],
         J.bigint_of("trade_id").alias("trade_id"),
         J.is_scalar("time").alias("time_ok"),
         J.is_integer("trade_id").alias("trade_ok"),

@@ -77,21 +77,43 @@ def is_integer(name: str) -> Column:
     return t.isNull() | (t == "VOID") | t.rlike(_INTEGER_TYPE) | ((t == "STRING") & text.rlike(_INTEGER_TEXT))
 
 
-def text_of(name: str, raw: Column) -> Column:
+def with_number_literals(df: DataFrame, raw: Column, names: list[str]) -> DataFrame:
+    """Add ``_l_<field>``: the literal text of each field that is a JSON number.
+
+    Computed in its own projection and only for numeric fields, so the
+    search of the raw text runs once per numeric field and never for
+    strings.  Requires the columns of ``with_fields``.
+    """
+    return df.withColumns(
+        {
+            f"_l_{n}": F.when(
+                type_col(n).rlike(_NUMERIC_TYPE),
+                F.regexp_extract(raw, r'"' + n + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1),
+            )
+            for n in names
+        }
+    )
+
+
+def drop_literals(df: DataFrame, names: list[str]) -> DataFrame:
+    return df.drop(*[f"_l_{n}" for n in names])
+
+
+def text_of(name: str) -> Column:
     """Text of a scalar field: string content, number literal, or null.
 
     The variant keeps decimal literals exactly; for numbers written with an
-    exponent or trailing zeros the literal is recovered from the raw text
-    and kept when it denotes the same double.
+    exponent or trailing zeros the literal found by ``with_number_literals``
+    is kept when it denotes the same double.
     """
     t = type_col(name)
     v = value_col(name)
+    literal = F.col(f"_l_{name}")
     as_text = F.variant_get(v, "$", "string")
-    literal = F.regexp_extract(raw, r'"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    number_text = F.when(
-        (literal != "") & (literal.try_cast("double") == F.variant_get(v, "$", "double")), literal
-    ).otherwise(as_text)
-    return F.when(t == "STRING", as_text).when(t.rlike(_NUMERIC_TYPE), number_text)
+    same = (literal != "") & (literal.try_cast("double") == F.variant_get(v, "$", "double"))
+    return F.when(t == "STRING", as_text).when(
+        t.rlike(_NUMERIC_TYPE), F.when(same, literal).otherwise(as_text)
+    )
 
 
 def double_of(name: str, parse_text) -> Column:

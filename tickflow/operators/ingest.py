@@ -88,15 +88,16 @@ def with_decoded_body(responses: DataFrame) -> DataFrame:
     ok = F.col(J.OBJ).isNotNull() & J.is_integer(TRADE_ID)
     for name in [BODY_PAIR, *RAW_TICK_TEXT]:
         ok = ok & J.is_scalar(name)
-    staged = staged.withColumn("decodable", ok)
+    text_names = [BODY_PAIR, *RAW_TICK_TEXT]
+    staged = J.with_number_literals(staged.withColumn("decodable", ok), F.col("body"), text_names)
     d = F.col("decodable")
     cols = {
-        "body_pair": F.when(d, J.text_of(BODY_PAIR, F.col("body"))),
+        "body_pair": F.when(d, J.text_of(BODY_PAIR)),
         "trade_id": F.when(d, J.bigint_of(TRADE_ID)),
     }
     for name in RAW_TICK_TEXT:
-        cols[name] = F.when(d, J.text_of(name, F.col("body")))
-    return J.drop_fields(staged.withColumns(cols), names)
+        cols[name] = F.when(d, J.text_of(name))
+    return J.drop_literals(J.drop_fields(staged.withColumns(cols), names), text_names)
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:

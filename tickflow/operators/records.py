@@ -42,16 +42,18 @@ def decode_raw_records(records: DataFrame) -> DataFrame:
     """
     text = F.col("_text")
     staged = J.with_fields(records.withColumn("_text", F.col("value").cast("string")), text, RAW_FIELDS)
-    staged = staged.withColumn("decoded", _raw_decodable())
+    text_names = ["pair", *RAW_VALUE_TEXT]
+    staged = J.with_number_literals(staged.withColumn("decoded", _raw_decodable()), text, text_names)
     ok = F.col("decoded")
     cols = {
         "key": F.col("key").cast("string"),
-        "pair": F.when(ok, J.text_of("pair", text)),
+        "pair": F.when(ok, J.text_of("pair")),
         "trade_id": F.when(ok, J.bigint_of("trade_id")),
     }
     for name in RAW_VALUE_TEXT:
-        cols[name] = F.when(ok, J.text_of(name, text))
-    return settle(J.drop_fields(staged.withColumns(cols), RAW_FIELDS).drop("_text"))
+        cols[name] = F.when(ok, J.text_of(name))
+    out = J.drop_literals(J.drop_fields(staged.withColumns(cols), RAW_FIELDS), text_names)
+    return settle(out.drop("_text"))
 
 
 def raw_record_values(records: DataFrame) -> DataFrame:
@@ -113,8 +115,11 @@ def decode_typed_records(records: DataFrame) -> DataFrame:
     """
     text = F.col("_text")
     staged = J.with_fields(records.withColumn("_text", F.col("value").cast("string")), text, TYPED_FIELDS)
-    cols = {"pair": J.text_of("pair", text), "trade_id": J.bigint_of("trade_id"), "time": _typed_time()}
+    text_names = ["pair", *TYPED_VALUE_TEXT]
+    staged = J.with_number_literals(staged, text, text_names)
+    cols = {"pair": J.text_of("pair"), "trade_id": J.bigint_of("trade_id"), "time": _typed_time()}
     for name in TYPED_VALUE_TEXT:
-        cols[name] = J.text_of(name, text)
+        cols[name] = J.text_of(name)
     out = J.drop_fields(staged.withColumns(cols).withColumn("_is_obj", F.col(J.OBJ).isNotNull()), TYPED_FIELDS)
+    out = J.drop_literals(out, text_names)
     return keep_where(out.drop("_text"), F.col("_is_obj")).drop("_is_obj")
