@@ -226,3 +226,15 @@ def responses_to_gauge_samples(
     finally:
         classified.unpersist()
     return spark.read.parquet(f"{base}/samples")
+
+
+def drop_empty_responses(spark: SparkSession, tables_dir: str, setting_id: int = 1) -> DataFrame:
+    """Watched responses left after skipping polls that returned nothing.
+
+    A poll with a successful status and a null, blank or ``null`` body is
+    skipped; every other watched response, failed ones included, stays.
+    """
+    classified = _classified(spark, tables_dir, setting_id)
+    return keep_where(classified, F.col("outcome") != "empty").select(
+        "seq", "arrived_at", "requested_pair", "status", "body"
+    )

@@ -164,3 +164,8 @@ def cast_measures_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed measures parsed in order, stopping at the first failure."""
     strict = strict_typed(R.distinct_records(typed_records(spark, tables_dir)))
     return strict.select("partition", "offset", "price", "ask", "bid", "volume", "size", "rfq_volume", "failed_at")
+
+
+def drop_null_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted typed ticks that carry a pair, the only ones that reach the pair state."""
+    return accepted_ticks(spark, tables_dir).filter(F.col("pair").isNotNull())
