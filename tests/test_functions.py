@@ -1,4 +1,4 @@
-"""Column expressions against the edge cases of the upstream parsers."""
+"""Column expressions against the edge cases of Java's number and instant parsing."""
 
 import math
 

@@ -6,7 +6,7 @@ on the JVM, ``schema_of_variant`` tells each field's JSON type, and
 wrapped in brackets, it parses as an array of exactly one object and ends
 with a closing brace, which rejects trailing content after the object.
 
-Field texts follow the upstream record classes: a JSON string gives its
+Field texts follow the tick record layout: a JSON string gives its
 content, a JSON number gives its literal text, null or absent gives null.
 An object, array or boolean where a scalar is expected makes the record
 undecodable.

@@ -65,7 +65,7 @@ def materialize(df):
     """Compute ``df`` once and cut its lineage, for operators that read it twice.
 
     The rows are written to the shared checkpoint folder, so a lost executor
-    does not force the upstream parsing to run again.
+    does not force the earlier parsing to run again.
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
