@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import at
 from tickflow.operators import ingest as I

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -110,7 +109,6 @@ GAUGE_SAMPLE = _struct(
 )
 
 __all__ = [
-    "BooleanType",
     "GAUGE",
     "GAUGE_SAMPLE",
     "MEASURES",
