@@ -33,6 +33,7 @@ def responses(spark):
         (14, at(14), " A-EUR", 200, json.dumps(TICK)),
         (15, at(15), None, 200, json.dumps(TICK)),
         (16, at(16), "B-EUR", 500, "oops"),
+        (17, at(17), "A-EUR", 200, "\tnull\n"),
     ]
     return spark.createDataFrame(rows, TICKER_RESPONSES)
 
@@ -53,7 +54,7 @@ def test_outcomes(responses, settings):
     got = {r.seq: r.outcome for r in I.audit(I.with_outcome(watched)).collect()}
     assert got == {
         1: "sent", 2: "sent", 3: "empty", 4: "empty", 5: "empty", 6: "failed", 7: "failed", 8: "failed",
-        9: "failed", 10: "failed", 11: "failed", 12: "sent", 16: "failed",
+        9: "failed", 10: "failed", 11: "failed", 12: "sent", 16: "failed", 17: "empty",
     }
 
 

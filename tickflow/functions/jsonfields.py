@@ -146,7 +146,7 @@ def string_of(name: str) -> Column:
 
 def is_json_null_text(text: Column) -> Column:
     """True for a null text, an all-white-space text or the JSON literal ``null``."""
-    return text.isNull() | text.rlike(r"^\s*$") | (F.trim(text) == "null")
+    return text.isNull() | text.rlike(r"^\s*(null)?\s*$")
 
 
 def encode_object(fields: dict[str, Column]) -> Column:

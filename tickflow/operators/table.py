@@ -89,6 +89,8 @@ def ticks_by_example(store: DataFrame, example: dict, ignored: list[str]) -> Dat
     for name in ["id", "pair", "trade_id", "rfq_volume", "time"]:
         if name in ignored or example.get(name) is None:
             continue
+        if name == "rfq_volume":
+            cond = cond & ~F.isnan(F.col(name))
         cond = cond & (F.col(name) == F.lit(example[name]))
     for name in ["price", "size", "bid", "ask", "volume"]:
         if name in ignored:

@@ -13,7 +13,7 @@ WITH items AS (
 ), cls AS (
   SELECT *,
     CASE WHEN status IS NULL OR status NOT BETWEEN 200 AND 299 THEN 'failed'
-         WHEN body IS NULL OR regexp_full_match(body, '[ \t\n\x0B\f\r]*') OR trim(body) = 'null' THEN 'empty'
+         WHEN body IS NULL OR regexp_full_match(body, '[ \t\n\x0B\f\r]*(null)?[ \t\n\x0B\f\r]*') THEN 'empty'
          WHEN decodable THEN 'sent' ELSE 'failed' END AS outcome,
     CASE WHEN decodable THEN CASE WHEN json_type(v, '$.pair') IN ('VARCHAR', 'DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract_string(v, '$.pair') END END AS body_pair,
     CASE WHEN decodable THEN CASE WHEN json_type(v, '$.trade_id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(v, '$.trade_id') AS BIGINT)
