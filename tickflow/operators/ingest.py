@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import jsonfields as J
 from tickflow.functions.watchlist import watchlist_items
+from tickflow.operators.joins import broadcast_if_small
 from tickflow.operators.split import keep_where, settle
 from tickflow.schemas import RAW_TICK_TEXT
 
@@ -37,8 +38,8 @@ def expand_watchlist(settings: DataFrame) -> DataFrame:
 def chosen_watchlist(settings: DataFrame, setting_id: int) -> DataFrame:
     """Distinct non-empty pair names of one watchlist.
 
-    It comes from the text of a single settings row, so its size is bounded
-    by that one value and it is safe to broadcast.
+    It comes from the text of a single settings row, so it is small; joins
+    still broadcast it only after checking its size.
     """
     items = expand_watchlist(settings.filter(F.col("setting_id") == F.lit(setting_id)))
     return items.filter(F.col("pair") != "").select("pair").distinct()
@@ -57,20 +58,19 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 def watched_responses(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Responses whose requested pair is exactly a watchlist item, each once.
 
-    A broadcast semi join keeps the large side where it is; copies are then
-    removed with one shuffle on ``seq`` over the already filtered rows.
+    A broadcast semi join (after a size check of the watchlist) keeps the
+    large side where it is; copies are then removed with one shuffle over
+    the already filtered rows.
     """
-    kept = responses.join(
-        F.broadcast(watchlist), responses["requested_pair"] == watchlist["pair"], "left_semi"
-    )
+    small = broadcast_if_small(watchlist)
+    kept = responses.join(small, responses["requested_pair"] == small["pair"], "left_semi")
     return distinct_responses(kept)
 
 
 def unwatched(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Responses the watchlist does not admit, null requested pairs included."""
-    return responses.join(
-        F.broadcast(watchlist), responses["requested_pair"] == watchlist["pair"], "left_anti"
-    )
+    small = broadcast_if_small(watchlist)
+    return responses.join(small, responses["requested_pair"] == small["pair"], "left_anti")
 
 
 def _status_ok(status: Column) -> Column:

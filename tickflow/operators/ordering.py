@@ -54,7 +54,8 @@ def with_global_rank(df: DataFrame, order: list[str], name: str) -> DataFrame:
         "_start",
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("_part", F.coalesce("_start", F.lit(0)).alias("_start"))
-    # One row per partition of the sorted frame: bounded by the partition count.
+    # One row per partition of the sorted frame: its size is the partition
+    # count of the sort, known before the join and small at any scale.
     ranked = sorted_rows.join(F.broadcast(starts), part == F.col("_part"))
     return ranked.withColumn(name, (F.col("_start") + inner + 1).cast("bigint")).drop(
         "_rank_id", "_part", "_start"
