@@ -197,3 +197,14 @@ def test_previous_row_matches_brute_force(spark, generated, chunk_seconds):
         want[(r.partition, r.offset)] = (prev.partition, prev.offset) if prev else None
         last[r.pair] = r
     assert got == want
+
+
+def test_chunk_length_shrinks_for_a_burst(spark):
+    from tickflow.operators.segments import fit_chunk_seconds
+
+    # Made-up burst: one pair sends 5000 rows within one hour.
+    rows = [("HOT", at(i % 3600)) for i in range(5000)] + [("COLD", at(i * 60)) for i in range(100)]
+    df = spark.createDataFrame(rows, "pair string, timestamp timestamp")
+    assert fit_chunk_seconds(df, "pair", "timestamp", target_rows=10_000) == 3600
+    assert fit_chunk_seconds(df, "pair", "timestamp", target_rows=500) == 360
+    assert fit_chunk_seconds(df, "pair", "timestamp", target_rows=1) == 1

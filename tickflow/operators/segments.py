@@ -15,12 +15,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_SECONDS = 3600
+TARGET_CHUNK_ROWS = 2_000_000
 
 
 def chunk_of(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
+def fit_chunk_seconds(
+    df: DataFrame,
+    key: str,
+    ts_col: str,
+    target_rows: int = TARGET_CHUNK_ROWS,
+    longest: int = DEFAULT_CHUNK_SECONDS,
+) -> int:
+    """A chunk length in whole seconds such that no (key, chunk) is far above ``target_rows``.
+
+    Counts rows per key and hour (a small aggregate) and shortens the chunk
+    in proportion to the busiest hour, down to one second.  A key that
+    sends a third of all rows within one hour is then still cut into many
+    chunks.
+    """
+    busiest = (
+        df.groupBy(key, chunk_of(F.col(ts_col), longest).alias("_hour"))
+        .count()
+        .agg(F.max("count"))
+        .first()[0]
+    )
+    if not busiest or busiest <= target_rows:
+        return longest
+    return max(1, int(longest * target_rows // busiest))
+
+
 def with_previous(
     df: DataFrame,
     key: str,

@@ -12,6 +12,7 @@ from tickflow.operators import gauges as G
 from tickflow.operators import ingest as I
 from tickflow.operators import quality as Q
 from tickflow.operators import state as S
+from tickflow.operators.segments import fit_chunk_seconds
 from tickflow.operators.split import keep_where, settle
 from tickflow.session import materialize, new_output_path
 from tickflow.sources.tables import read_table
@@ -151,7 +152,7 @@ def poll_gaps(spark: SparkSession, tables_dir: str, setting_id: int = 1, max_gap
     """Stretches longer than ``max_gap_seconds`` between consecutive sent polls of a pair."""
     audit = I.audit(_classified(spark, tables_dir, setting_id))
     sent = materialize(audit.filter(F.col("outcome") == "sent").select("seq", "arrived_at", "pair"))
-    return Q.poll_gaps(sent, max_gap_seconds)
+    return Q.poll_gaps(sent, max_gap_seconds, fit_chunk_seconds(sent, "pair", "arrived_at"))
 
 
 def accepted_response_ticks(classified: DataFrame) -> DataFrame:

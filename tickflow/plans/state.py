@@ -11,6 +11,7 @@ from tickflow.operators import quality as Q
 from tickflow.operators import records as R
 from tickflow.operators import state as S
 from tickflow.operators.ordering import RECORD_ORDER, record_key
+from tickflow.operators.segments import fit_chunk_seconds
 from tickflow.plans.topics import accepted_ticks, strict_values, typed_records
 from tickflow.session import materialize, new_output_path
 
@@ -109,10 +110,15 @@ def export_gauges(spark: SparkSession, tables_dir: str, target: str | None = Non
     return lines.drop("line_order")
 
 
-def pair_state_history(spark: SparkSession, tables_dir: str, chunk_seconds: int = S.DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """What each pair's gauges read right after every typed record, from registration on."""
+def pair_state_history(spark: SparkSession, tables_dir: str, chunk_seconds: int | None = None) -> DataFrame:
+    """What each pair's gauges read right after every typed record, from registration on.
+
+    ``chunk_seconds`` defaults to a length fitted to the busiest pair and hour.
+    """
     records = R.distinct_records(typed_records(spark, tables_dir))
     updates = materialize(typed_updates(records))
+    if chunk_seconds is None:
+        chunk_seconds = fit_chunk_seconds(updates.filter(F.col("pair").isNotNull()), "pair", "timestamp")
     return S.state_history(updates, RECORD_ORDER, "timestamp", ["partition", "offset", "timestamp"], chunk_seconds)
 
 
