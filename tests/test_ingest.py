@@ -81,3 +81,16 @@ def test_unwatched_and_duplicates(responses, settings):
 def test_decode_ignores_watchlist(responses):
     decoded = {r.seq for r in I.decode_responses(responses).collect()}
     assert decoded == {1, 2, 12, 13, 14, 15}
+
+
+def test_broadcast_only_under_the_row_limit(spark, responses):
+    from tickflow.operators.joins import broadcast_if_small
+
+    small = spark.createDataFrame([("A-EUR",)], "pair string")
+    joined = responses.join(broadcast_if_small(small, max_rows=10), responses["requested_pair"] == small["pair"], "left_semi")
+    assert "broadcast" in joined._jdf.queryExecution().optimizedPlan().toString().lower()
+    big = spark.createDataFrame([(f"P{i}",) for i in range(20)], "pair string")
+    hinted = broadcast_if_small(big, max_rows=10)
+    plan = responses.join(hinted, responses["requested_pair"] == hinted["pair"], "left_semi")
+    assert "broadcast" not in plan._jdf.queryExecution().analyzed().toString().lower()
+    assert plan.count() == 0
