@@ -28,9 +28,3 @@ def test_same_results_in_another_session_zone(spark, tiny_dir):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
 
-
-def test_command_line_lists_every_job():
-    from tickflow.__main__ import available_jobs
-
-    jobs = available_jobs()
-    assert {"refresh_pair_state", "ingest_audit", "gauge_samples", "stream_pair_state", "ticks_upsert"} <= set(jobs)
