@@ -208,3 +208,18 @@ def test_chunk_length_shrinks_for_a_burst(spark):
     assert fit_chunk_seconds(df, "pair", "timestamp", target_rows=10_000) == 3600
     assert fit_chunk_seconds(df, "pair", "timestamp", target_rows=500) == 360
     assert fit_chunk_seconds(df, "pair", "timestamp", target_rows=1) == 1
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("partitions", ["1", "7"])
+def test_fold_independent_of_partitioning(spark, seed, partitions):
+    rows, model_rows = make_records(seed=seed, n=300)
+    want, _ = sequential(model_rows)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        records = records_frame(spark, rows).repartition(int(partitions) * 3)
+        got = {r.pair: r.asDict() for r in S.fold_state(typed_updates(records)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert_states_equal(got, want)
