@@ -15,6 +15,8 @@ Sub-packages:
 * ``plans`` - ready-to-run jobs over a folder of tables, one per report or
   table operation, each taking ``(spark, tables_dir)``.
 * ``streaming`` - Structured Streaming jobs with checkpoints and idempotent sinks.
+
+``python -m tickflow JOB TABLES_DIR OUTPUT`` runs any job from the command line.
 """
 
 __version__ = "0.1.0"
