@@ -3,7 +3,7 @@
 Documents are dealt to blocks of a few megabytes.  Every 50-byte window names
 an anchor, the least hash among its shorter substrings, so equal windows
 name the same anchor.  Anchors of one document only are dropped first, from
-hashes alone.  Neighbouring windows with the same shared anchor travel as
+hashes alone, and so are whole copies of texts.  Neighbouring windows with the same shared anchor travel as
 one piece of text to the place where all pieces with that anchor meet.  There
 the windows are put in suffix order, and the nearest windows before and after
 that come from an earlier document tell whether the longest previous factor
@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.textarrays import mix, spans, utf8_arrays
+from tickflow.llm.textarrays import distinct, mix, spans, utf8_arrays
+from tickflow.operators.joins import broadcast_if_small
+from tickflow.session import materialize
 
 #: Bytes of a string that counts as repeated, and of the substrings that anchors are chosen from.
 LENGTH, ANCHOR = 50, 24
@@ -120,6 +122,17 @@ def _shared_anchors(place: pa.Table) -> pa.Table:
     )
 
 
+def _nth_of_id(block: pa.Table) -> np.ndarray:
+    """Tells rows apart that share an id: 0 for the first of its id, by text, and so on."""
+    ids, nth = block["doc_id"].to_numpy(), np.zeros(len(block), np.int32)
+    if len(distinct(ids)) < len(ids):
+        seen: dict[int, int] = {}
+        for row in sorted(range(len(ids)), key=lambda i: (ids[i], block["text"][i].as_py() or "")):
+            nth[row] = seen.setdefault(ids[row], 0)
+            seen[ids[row]] += 1
+    return nth
+
+
 def _shared_pieces(block: pa.Table, shared: pa.Table) -> pa.Table:
     """Pieces of text around shared anchors; those that an earlier document of the block holds come without text."""
     data, starts = utf8_arrays(block["text"])
@@ -152,9 +165,8 @@ def _shared_pieces(block: pa.Table, shared: pa.Table) -> pa.Table:
     return pa.table(
         {
             "anchor": key.view(np.int64),
-            "block": np.full(len(first), block["block"][0].as_py() if len(block) else 0),
-            "row_key": block["row_key"].to_numpy()[at],
             "doc_id": doc,
+            "nth": _nth_of_id(block)[at],
             "first": first - starts[at],
             "last": last - starts[at],
             "piece": pieces.cast(pa.binary()),
@@ -227,8 +239,8 @@ def _repeated_ranges(pieces: pa.Table) -> pa.Table:
     rows = np.concatenate(rows)
     return pa.table(
         {
-            "block": pieces["block"].to_numpy()[rows],
-            "row_key": pieces["row_key"].to_numpy()[rows],
+            "doc_id": docs[rows],
+            "nth": pieces["nth"].to_numpy()[rows],
             "first": np.concatenate(begins),
             "last": np.concatenate(ends),
         }
@@ -244,13 +256,14 @@ def _whole_characters(text: np.ndarray, gone: np.ndarray) -> np.ndarray:
 def _without_ranges(block: pa.Table, ranges: pa.Table, whole_characters: bool) -> pa.Table:
     """The texts of a block without their repeated ranges."""
     data, starts = utf8_arrays(block["text"])
-    keys, first, last = (ranges[c].to_numpy() for c in ("row_key", "first", "last"))
+    keys, nth, first, last = (ranges[c].to_numpy() for c in ("doc_id", "nth", "first", "last"))
     order = np.argsort(keys, kind="stable")
-    own = block["row_key"].to_numpy()
+    own, own_nth = block["doc_id"].to_numpy(), _nth_of_id(block)
     low, high = (np.searchsorted(keys[order], own, side) for side in ("left", "right"))
     kept, removed = [], []
     for i in range(len(block)):
         text, at = data[starts[i] : starts[i + 1]], order[low[i] : high[i]]
+        at = at[nth[at] == own_nth[i]]
         cover = np.zeros(len(text) + 1, np.int64)
         np.add.at(cover, first[at], 1)
         np.add.at(cover, last[at], -1)
@@ -286,34 +299,52 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = -(-size // BLOCK_BYTES) or 1
+    place_of_id = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))
     others = [F.col(c) for c in docs.columns if c not in ("text", "n_bytes", "removed", "kept")]
-    rows = docs.select("doc_id", "text", F.struct(*others).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    blocks = rows.filter("doc_id is not null").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
-    by_block = blocks.groupBy("block")
+    rows = docs.select("doc_id", "text", F.struct(*others).alias("row"))
+    copies = broadcast_if_small(_later_copies(docs))
+    same = [rows.doc_id == copies.copy_id, F.xxhash64(rows.text) == copies.copy_text]
+    by_block = (
+        rows.filter("doc_id is not null").join(copies, same, "left_anti").withColumn("block", place_of_id).groupBy("block")
+    )
     anchors = by_block.applyInArrow(
         lambda block: _anchors_of(block, n_blocks), "place bigint, block bigint, anchors binary, counts binary"
     )
     shared = anchors.groupBy("place").applyInArrow(_shared_anchors, "block bigint, anchors binary, frequent binary")
     pieces = by_block.cogroup(shared.groupBy("block")).applyInArrow(
-        _shared_pieces,
-        "anchor bigint, block bigint, row_key bigint, doc_id bigint, first bigint, last bigint, piece binary",
+        _shared_pieces, "anchor bigint, doc_id bigint, nth int, first bigint, last bigint, piece binary"
     )
     ranges = (
         pieces.withColumn("place", F.pmod("anchor", F.lit(n_blocks)))
         .groupBy("place")
-        .applyInArrow(_repeated_ranges, "block bigint, row_key bigint, first bigint, last bigint")
+        .applyInArrow(_repeated_ranges, "doc_id bigint, nth int, first bigint, last bigint")
+        .withColumn("block", place_of_id)
     )
     text = F.coalesce("text", F.lit(""))
-    apart = rows.filter("doc_id is null").select(
-        "row",
-        F.octet_length(text).cast("bigint").alias("n_bytes"),
-        F.array().cast("array<struct<start: bigint, end: bigint>>").alias("removed"),
-        F.encode(text, "UTF-8").alias("kept"),
+    n_bytes = F.octet_length(text).cast("bigint")
+    no_range = F.array().cast("array<struct<start: bigint, end: bigint>>")
+    unnamed = rows.filter("doc_id is null").select(
+        "row", n_bytes.alias("n_bytes"), no_range.alias("removed"), F.encode(text, "UTF-8").alias("kept")
+    )
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), n_bytes.alias("end")))
+    copied = rows.join(copies, same, "left_semi").select(
+        "row", n_bytes.alias("n_bytes"), whole.alias("removed"), F.lit(b"").alias("kept")
     )
     shortened = by_block.cogroup(ranges.groupBy("block")).applyInArrow(
-        lambda block, found: _without_ranges(block, found, whole_characters), apart.schema
+        lambda block, found: _without_ranges(block, found, whole_characters), unnamed.schema
+    )
+    return shortened.unionByName(unnamed).unionByName(copied).select("row.*", "n_bytes", "removed", "kept")
+
+
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Id and hash of each text of at least the length that a document with a smaller id holds as a whole."""
+    texts = docs.filter(F.octet_length("text") >= LENGTH).select(
+        F.col("doc_id").alias("copy_id"), F.xxhash64("text").alias("copy_text"), F.octet_length("text").alias("size")
     )
-    return shortened.unionByName(apart).select("row.*", "n_bytes", "removed", "kept")
+    first = texts.groupBy("copy_text", "size").agg(F.min("copy_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    repeated = first.filter("n > 1").drop("n")
+    found = texts.join(repeated, ["copy_text", "size"]).filter("copy_id > first_id")
+    return materialize(found.select("copy_id", "copy_text").distinct())
 
 
 def repeated_passages(spark, tables_dir: str) -> DataFrame:
