@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.jaccardjoin import jaccard_classes
 from tickflow.llm.language import UNDETERMINED, identify_languages, learn_languages
-from tickflow.llm.packing import pack_pieces, token_pieces
+from tickflow.llm.packing import packed_positions
 from tickflow.llm.personaldata import learn_from, mask_personal_data
 from tickflow.llm.repeats import remove_repeats
 from tickflow.operators.joins import broadcast_if_small
@@ -54,7 +54,7 @@ def mask_private_spans(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces in sequences of one length."""
-    return pack_pieces(token_pieces(docs))
+    return packed_positions(docs)
 
 
 STAGES = [

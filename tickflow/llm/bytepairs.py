@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.textarrays import slices, spans, utf8_arrays
+from tickflow.llm.textarrays import small_batches, spans
 from tickflow.llm.wordcache import CachedEncoder
 
 #: Splits a text before merging; it belongs to the vocabulary.
@@ -155,13 +155,10 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cached = vocabulary(_path(ranks_path)).cached
-        for batch in batches:
-            _, starts = utf8_arrays(batch["text"])
-            for low, high in slices(starts):
-                part = batch.slice(low, high - low)
-                ids, ends = cached.encode(part["text"].fill_null("").to_pylist())
-                rows = [ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(rows, pa.binary())], ["doc_id", "ids"])
+        for batch in small_batches(batches):
+            ids, ends = cached.encode(batch["text"].fill_null("").to_pylist())
+            rows = [ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary")
 

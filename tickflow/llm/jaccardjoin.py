@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.components import connected_components
-from tickflow.llm.textarrays import mix, shingle_sets, spans, utf8_arrays
+from tickflow.llm.textarrays import mix, shingle_sets, small_batches, spans, utf8_arrays
 from tickflow.operators.joins import broadcast_if_small
 from tickflow.session import materialize
 
@@ -45,7 +45,7 @@ def _frequent_cells(docs: DataFrame, words: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << CELL_BITS, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             cells = [(tokens >> shift).astype(np.int64) for tokens in shingle_sets(*utf8_arrays(batch["text"]), words)]
             counts += np.bincount(np.concatenate(cells), minlength=len(counts))
         cells = np.flatnonzero(counts > 4 + 4 * counts.mean())
@@ -80,7 +80,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     shift = np.uint64(64 - CELL_BITS)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, ids, prefixes, bins = [], [], [], []
             for tokens in shingle_sets(*utf8_arrays(batch["text"]), words):
                 sizes.append(len(tokens))
@@ -111,7 +111,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [t for t in shingle_sets(*utf8_arrays(batch["text"]), words) if len(t)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(map(_set_id, sets), pa.int64()), pa.array([t.tobytes() for t in sets], pa.binary())],

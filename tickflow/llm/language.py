@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tickflow.llm.textarrays import slices, utf8_arrays
+from tickflow.llm.textarrays import small_batches, utf8_arrays
 
 #: Hashed n-gram features, a power of two.
 FEATURE_BITS = 14
@@ -106,14 +106,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(shared.value.languages)
-        for batch in batches:
+        for batch in small_batches(batches):
             data, starts = utf8_arrays(batch["text"])
             best = []
-            for low, high in ((a, b) for lo, hi in slices(starts) for a in range(lo, hi, 512) for b in [min(a + 512, hi)]):
+            for low in range(0, len(batch), 512):
+                high = min(low + 512, len(batch))
                 part = gram_presence(data[starts[low] : starts[high]], starts[low : high + 1] - starts[low])
                 scores = shared.value.scores(part)
                 best.append((names[scores.argmax(1)], scores.max(1)))
-            found = [np.concatenate(x) if best else [] for x in (zip(*best) if best else ((), ()))]
+            found = [np.concatenate(x) for x in zip(*best)]
             columns = [*batch.columns, pa.array(found[0], pa.string()), pa.array(found[1], pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
 

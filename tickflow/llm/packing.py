@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.bytepairs import RANKS_FILE, SPLIT
+from tickflow.llm.textarrays import small_batches
 from tickflow.session import materialize
 
 SEQUENCE = 2048
@@ -50,18 +51,16 @@ def token_pieces(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
         names = ["doc_id", "start", "length", "ids", "doc_tokens"]
-        for whole in batches:
-            for low in range(0, len(whole), 256):
-                rows = []
-                batch = whole.slice(low, 256)
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                    ids = np.array([*encoding.encode_ordinary(text or ""), END_ID], "<u4")
-                    rows += [
-                        (doc_id, a, len(part := ids[a : a + SEQUENCE]), part.tobytes(), len(ids))
-                        for a in range(0, len(ids), SEQUENCE)
-                    ]
-                types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
+        for batch in small_batches(batches):
+            rows = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                ids = np.array([*encoding.encode_ordinary(text or ""), END_ID], "<u4")
+                rows += [
+                    (doc_id, a, len(part := ids[a : a + SEQUENCE]), part.tobytes(), len(ids))
+                    for a in range(0, len(ids), SEQUENCE)
+                ]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     schema = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
@@ -170,7 +169,11 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
     return placed.select("piece.*", "sequence_id", F.coalesce(F.sum("length").over(filled), F.lit(0)).alias("offset"))
 
 
+def packed_positions(docs: DataFrame) -> DataFrame:
+    """Pack documents, with a check sum in place of the ids, which then need not be moved."""
+    return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def packed_sequences(spark, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a digest of its ids."""
-    pieces = token_pieces(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed_positions(spark.read.parquet(f"{tables_dir}/documents.parquet"))

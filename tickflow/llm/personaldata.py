@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.llm.textarrays import small_batches
+
 KINDS = ["email", "ip", "card", "phone"]
 Span = tuple[int, int]
 
@@ -263,7 +265,7 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray | None) -> DataFrame
         return [{"kind": k, "start": a, "end": b} for k, spans in found.items() for a, b in spans]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [all_spans(text or "", weights) for text in batch["text"].to_pylist()]
             columns = [pa.array([rows(f[k]) for f in found], kind) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "rule_spans", "spans"])
@@ -277,7 +279,7 @@ def mask_personal_data(docs: DataFrame, weights: np.ndarray | None) -> DataFrame
     """The same rows and columns with every span replaced by its kind in angle brackets; nulls stay null."""
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [None if t is None else masked(t, all_spans(t, weights)[1]) for t in batch["text"].to_pylist()]
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "text", pa.array(texts, pa.string()))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.textarrays import mix, slices, utf8_arrays, word_hashes
+from tickflow.llm.textarrays import mix, slices, small_batches, utf8_arrays, word_hashes
 
 #: Words with an own id, in groups: a word is predicted as its group, then as itself in the group.  Id 0 is any other word.
 GROUPS, GROUP_WORDS = 64, 64
@@ -155,7 +155,7 @@ def _improved(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray) -> np.n
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, flat = shared.value
         network, n, seen = WindowNetwork(flat), 0, 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for _, hashes, bounds in _words(batch):
                 context, target = words.windows(hashes, bounds)
                 masked = np.flatnonzero(mix(hashes + np.arange(len(hashes), dtype=np.uint64)) % np.uint64(MASKED) == 0)
@@ -201,7 +201,7 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray) -
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, flat = shared.value
         network = WindowNetwork(flat)
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, sums = np.zeros(len(batch), np.int64), np.zeros(len(batch))
             for low, hashes, bounds in _words(batch):
                 context, target = words.windows(hashes, bounds)

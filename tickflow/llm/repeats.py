@@ -72,6 +72,15 @@ def _runs(data: np.ndarray, starts: np.ndarray) -> Iterator[Runs]:
         yield begin + low, end + low, least[begin], content
 
 
+def _place_and_rest(anchors: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where an anchor is counted, and 32 more of its bits.
+
+    A place counts about as many anchors as a block has, so few of them agree by
+    chance; those only cost time, since texts are compared later.
+    """
+    return (anchors % np.uint64(n_blocks)).astype(np.int64), (anchors // np.uint64(n_blocks)).astype(np.uint32)
+
+
 def _anchors_of(block: pa.Table, n_blocks: int) -> pa.Table:
     """The anchors of a block and how many of its documents hold each, by the place where they are counted."""
     data, starts = utf8_arrays(block["text"])
@@ -86,8 +95,7 @@ def _anchors_of(block: pa.Table, n_blocks: int) -> pa.Table:
     other[1:] |= docs[1:] != docs[:-1]
     at = np.flatnonzero(new)
     counts = np.minimum(np.add.reduceat(other, at, dtype=np.int64), FREQUENT).astype(np.uint16) if len(at) else at.astype(np.uint16)
-    keys = keys[at]
-    place = (keys % np.uint64(n_blocks)).astype(np.int64)
+    place, keys = _place_and_rest(keys[at], n_blocks)
     order = np.argsort(place, kind="stable")
     cuts = np.flatnonzero(np.diff(place[order])) + 1
     groups = np.split(order, cuts) if len(order) else []
@@ -103,7 +111,7 @@ def _anchors_of(block: pa.Table, n_blocks: int) -> pa.Table:
 
 def _shared_anchors(place: pa.Table) -> pa.Table:
     """For each block, those of its anchors that several documents hold."""
-    keys = [np.frombuffer(b, np.uint64) for b in place["anchors"].to_pylist()]
+    keys = [np.frombuffer(b, np.uint32) for b in place["anchors"].to_pylist()]
     counts = np.concatenate([np.frombuffer(b, np.uint16) for b in place["counts"].to_pylist()]).astype(np.int64)
     flat = np.concatenate(keys)
     order = np.argsort(flat, kind="stable")
@@ -116,6 +124,7 @@ def _shared_anchors(place: pa.Table) -> pa.Table:
     return pa.table(
         {
             "block": place["block"],
+            "place": place["place"],
             "anchors": pa.array([k[t > 1].tobytes() for k, t in zip(keys, by_block)], pa.binary()),
             "frequent": pa.array([(t[t > 1] >= FREQUENT).tobytes() for t in by_block], pa.binary()),
         }
@@ -133,16 +142,20 @@ def _nth_of_id(block: pa.Table) -> np.ndarray:
     return nth
 
 
-def _shared_pieces(block: pa.Table, shared: pa.Table) -> pa.Table:
+def _shared_pieces(block: pa.Table, shared: pa.Table, n_blocks: int) -> pa.Table:
     """Pieces of text around shared anchors; those that an earlier document of the block holds come without text."""
     data, starts = utf8_arrays(block["text"])
-    anchors = np.frombuffer(b"".join(shared["anchors"].to_pylist()), np.uint64)
+    found = [np.frombuffer(b, np.uint32) for b in shared["anchors"].to_pylist()]
+    places = np.repeat(shared["place"].to_numpy(), [len(f) for f in found])
+    anchors = (places << 32) + np.concatenate([np.zeros(0, np.uint32), *found])
     order = np.argsort(anchors)
     anchors, frequent = anchors[order], np.frombuffer(b"".join(shared["frequent"].to_pylist()), bool)[order]
     parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
     for begin, end, key, content in _runs(data, starts) if len(anchors) else ():
-        at = np.minimum(np.searchsorted(anchors, key), len(anchors) - 1)
-        hit = anchors[at] == key
+        place, rest = _place_and_rest(key, n_blocks)
+        wanted = (place << 32) + rest
+        at = np.minimum(np.searchsorted(anchors, wanted), len(anchors) - 1)
+        hit = anchors[at] == wanted
         whole, cut = hit & ~frequent[at], hit & frequent[at]
         single = spans(begin[cut], end[cut] - begin[cut])
         first, last = np.concatenate([begin[whole], single]), np.concatenate([end[whole], single + 1]) + LENGTH - 1
@@ -310,9 +323,12 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     anchors = by_block.applyInArrow(
         lambda block: _anchors_of(block, n_blocks), "place bigint, block bigint, anchors binary, counts binary"
     )
-    shared = anchors.groupBy("place").applyInArrow(_shared_anchors, "block bigint, anchors binary, frequent binary")
+    shared = anchors.groupBy("place").applyInArrow(
+        _shared_anchors, "block bigint, place bigint, anchors binary, frequent binary"
+    )
     pieces = by_block.cogroup(shared.groupBy("block")).applyInArrow(
-        _shared_pieces, "anchor bigint, doc_id bigint, nth int, first bigint, last bigint, piece binary"
+        lambda block, found: _shared_pieces(block, found, n_blocks),
+        "anchor bigint, doc_id bigint, nth int, first bigint, last bigint, piece binary",
     )
     ranges = (
         pieces.withColumn("place", F.pmod("anchor", F.lit(n_blocks)))

@@ -48,6 +48,15 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches with a column ``text`` into ones of about two megabytes, so that what is made of each stays small."""
+    for batch in batches:
+        _, starts = utf8_arrays(batch["text"])
+        for low, high in slices(starts, 2 * SLICE_BYTES):
+            yield batch.slice(low, high - low)
+    pa.default_memory_pool().release_unused()
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits (a bijection)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
