@@ -65,7 +65,7 @@ def test_published_ticks_and_causes(responses, settings):
     assert ticks[2].price is None and ticks[2].trade_id is None
     assert ticks[12].trade_id == 42 and ticks[12].price == "1.25"
     causes = {r.seq: r.cause for r in I.quarantine(classified).collect()}
-    assert causes[9] == "404" and causes[10] is None and causes[6] == "{bad" and causes[16] == "500"
+    assert causes[9] == causes[10] == causes[16] == "status" and causes[6] == "body"
     mismatches = [(r.seq, r.body_pair) for r in I.body_pair_mismatches(classified).collect()]
     assert mismatches == [(1, "Z-EUR")]
 

@@ -69,8 +69,9 @@ def test_typed_topic_read_texts(spark, small_dir):
             if isinstance(want, (dict, list, bool)):
                 want = None
             assert getattr(row, name) == want, (key, name)
-    ranks = sorted(r.arrival for r in got.values())
-    assert ranks == list(range(1, len(got) + 1))
+    everything = sorted({(r["timestamp"], r["partition"], r["offset"]) for r in raw})
+    rank = {(partition, offset): k for k, (_, partition, offset) in enumerate(everything, 1)}
+    assert all(row.arrival == rank[key] for key, row in got.items())
 
 
 def test_exposition_lines(spark, small_dir):

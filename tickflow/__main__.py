@@ -5,7 +5,7 @@
 JOB is a job name of ``tickflow.plans`` (for example ``refresh_pair_state``
 or ``ingest_audit``); TABLES_DIR holds the landed ``<table>.parquet``
 files; OUTPUT is a new folder for the result.  Parameters are passed to the
-job as keyword arguments (integers and decimals are converted).
+job as keyword arguments (integers, decimals, true and false are converted).
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ def available_jobs() -> dict:
 
 
 def _value(text: str):
+    if text.lower() in ("true", "false"):
+        return text.lower() == "true"
     for cast in (int, float):
         try:
             return cast(text)

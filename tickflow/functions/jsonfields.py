@@ -2,9 +2,8 @@
 
 Decoding uses Spark's variant type: ``try_parse_json`` parses the text once
 on the JVM, ``schema_of_variant`` tells each field's JSON type, and
-``variant_get`` extracts it.  A text counts as one JSON object only when,
-wrapped in brackets, it parses as an array of exactly one object and ends
-with a closing brace, which rejects trailing content after the object.
+``variant_get`` extracts it.  A text counts as one JSON object only when
+nothing follows the object.
 
 Field texts follow the tick record layout: a JSON string gives its
 content, a JSON number gives its literal text, null or absent gives null.
@@ -26,19 +25,21 @@ _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 OBJ = "_obj"
+_MARK = "end of text"
 
 
 def parse_object(text: Column) -> Column:
     """VARIANT holding the single JSON object in ``text``, else null.
 
-    The text is parsed inside brackets: it is one JSON value exactly when the
-    result is an array of one element.  That element is an object exactly
-    when the text starts with an opening and ends with a closing brace.
+    The text is parsed as the first element of an array whose second one is a
+    mark.  The text is one JSON value exactly when the mark comes back as the
+    second element and nothing follows it; the parser ignores what stands
+    after a closed array, so a text that closes it loses the mark.
     """
-    braced = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(braced & wrapped.isNotNull() & single, F.variant_get(wrapped, "$[0]", "variant"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    second, third = (F.variant_get(wrapped, f"$[{k}]", "variant") for k in (1, 2))
+    single = (F.schema_of_variant(second) == "STRING") & (second.cast("string") == _MARK) & third.isNull()
+    return F.when(text.rlike(r"^\s*\{") & single, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def value_col(name: str) -> Column:

@@ -16,7 +16,7 @@ def watchlist_items(text: Column) -> Column:
     empty text has one empty item, a null text has none.  Inner empty items
     and repeats stay; each item loses characters up to U+0020 at both ends.
     """
-    only_commas = text.rlike(r"^,+$")
-    parts = F.split(F.regexp_replace(text, r",+$", ""), ",")
+    only_commas = text.rlike(r"^,+\z")
+    parts = F.split(F.regexp_replace(text, r",+\z", ""), ",")
     items = F.transform(parts, lambda item: strip_control(item))
     return F.when(text.isNull() | only_commas, F.array().cast("array<string>")).otherwise(items)

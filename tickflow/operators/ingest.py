@@ -110,7 +110,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         .when(F.col("decodable"), F.lit("sent"))
         .otherwise(F.lit("failed"))
     )
-    cause = F.when(~ok, F.col("status").cast("string")).otherwise(F.col("body"))
+    cause = F.when(~ok, F.lit("status")).otherwise(F.lit("body"))
     classified = decoded.withColumn("outcome", outcome).withColumn(
         "cause", F.when(F.col("outcome") == "failed", cause)
     )

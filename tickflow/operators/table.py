@@ -29,9 +29,14 @@ def json_lines(store: DataFrame) -> DataFrame:
     return store.select("id", encode_object(fields).alias("line"))
 
 
+def _action() -> Column:
+    """The action in lower case, without white space of any kind around it."""
+    return F.lower(F.regexp_replace("action", r"\A\s+|\s+\z", ""))
+
+
 def requested_ids(requests: DataFrame, action: str) -> DataFrame:
     """Distinct non-null tick ids of requests whose trimmed action matches, any case."""
-    wanted = F.lower(F.trim(F.col("action"))) == action
+    wanted = _action() == action
     return requests.filter(wanted & F.col("tick_id").isNotNull()).select(F.col("tick_id").alias("id")).distinct()
 
 
@@ -42,7 +47,7 @@ def ticks_by_id(store: DataFrame, requests: DataFrame) -> DataFrame:
 
 def ticks_exist_by_id(store: DataFrame, requests: DataFrame) -> DataFrame:
     """Per find request: whether its tick id is stored (null for a null id)."""
-    finds = requests.filter(F.lower(F.trim(F.col("action"))) == "find").select("request_id", "tick_id")
+    finds = requests.filter(_action() == "find").select("request_id", "tick_id")
     # Only the stored ids that some request asks for take part in the outer join.
     asked = finds.select(F.col("tick_id").alias("id")).distinct()
     ids = store.select("id").join(asked, "id", "left_semi").select(

@@ -65,7 +65,7 @@ def evolve(batch: DataFrame, table_path: str, batch_id: str) -> DataFrame:
     existing columns keep their names and types and new ones come last.
     """
     spark = batch.sparkSession
-    TT.write_batch(batch, table_path, batch_id, merge_schema=True)
+    TT.write_batch(batch, table_path, batch_id)
     merged = TT.read_store(spark, table_path, merge_schema=True).drop("batch")
     known = TB.STORE_COLUMNS
     extra = [c for c in merged.columns if c not in known]

@@ -35,9 +35,8 @@ def checked_raw(records: DataFrame) -> DataFrame:
 
 def raw_topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw record as raw tick fields with its global arrival rank."""
-    decoded = R.decode_raw_records(R.distinct_records(raw_records(spark, tables_dir)))
-    ranked = with_global_rank(decoded, RECORD_ORDER, "arrival")
-    return ranked.select(
+    ranked = with_global_rank(R.distinct_records(raw_records(spark, tables_dir)), RECORD_ORDER, "arrival")
+    return R.decode_raw_records(ranked).select(
         "partition", "offset", "timestamp", "key", "arrival", "decoded", "pair", "trade_id",
         "price", "size", "bid", "ask", "rfq_volume", "volume", "time",
     )
@@ -141,10 +140,12 @@ def typed_topic_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct typed records as the metrics stage reads them, with arrival rank."""
-    decoded = R.decode_typed_records(R.distinct_records(typed_records(spark, tables_dir)))
-    ranked = with_global_rank(decoded, RECORD_ORDER, "arrival")
-    return ranked.select(
+    """Distinct typed records as the metrics stage reads them.
+
+    ``arrival`` ranks all distinct records of the topic, so the dropped ones leave gaps.
+    """
+    ranked = with_global_rank(R.distinct_records(typed_records(spark, tables_dir)), RECORD_ORDER, "arrival")
+    return R.decode_typed_records(ranked).select(
         "partition", "offset", "timestamp", "arrival", "pair", "trade_id",
         "price", "ask", "bid", "volume", "size", "rfq_volume", "time",
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -71,6 +71,37 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` as the folder ``path`` unless it is there; return whether it was written.
+
+    The rows are written aside, in a new hidden folder, and renamed when they
+    are complete, so ``path`` exists exactly when all of it does.  What a
+    stopped job leaves behind is never read.  The file system must rename a
+    folder in one step, as HDFS and local disks do.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        return False
+    parent, _, _ = path.rpartition("/")
+    aside = f"{parent}/_unfinished/{uuid.uuid4().hex}"
+    df.write.partitionBy(*(partition_by or [])).parquet(aside)
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(aside), jvm.org.apache.hadoop.fs.Path(path)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(source, target):
+        raise OSError(f"could not rename {aside} to {path}")
+    return True
+
+
+def last_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The greatest N of the folders ``batch=N`` under ``path``, below ``before`` if given."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    numbers = [int(f.getPath().getName().partition("=")[2]) for f in found]
+    return max((n for n in numbers if before is None or n < before), default=None)
+
+
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """True when a file or folder matches ``pattern`` (a Hadoop glob) on its file system."""
     jvm = spark.sparkContext._jvm
