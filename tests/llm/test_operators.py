@@ -39,15 +39,21 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeats_match_a_set_of_all_strings(docs, empty, monkeypatch):
-    monkeypatch.setattr(repeats, "BLOCK_BYTES", 3000)
-    seen, want = set(), {}
-    for doc_id, text in enumerate(made_up_texts()):
+def without_earlier_strings(texts):
+    """What is left of each text when every 50-byte string of an earlier one goes, by a set of all strings."""
+    seen, left = set(), []
+    for text in texts:
         data = (text or "").encode()
         strings = [data[i : i + 50] for i in range(len(data) - 49)]
         gone = {i + k for i, s in enumerate(strings) if s in seen for k in range(50)}
-        want[doc_id] = bytes(b for i, b in enumerate(data) if i not in gone)
+        left.append(bytes(b for i, b in enumerate(data) if i not in gone))
         seen.update(strings)
+    return left
+
+
+def test_repeats_match_a_set_of_all_strings(docs, empty, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 3000)
+    want = dict(enumerate(without_earlier_strings(made_up_texts())))
     got = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs.withColumnRenamed("source", "kept")).collect()}
     assert got.pop(None) == made_up_texts()[0].encode() and got == want
     for row in repeats.remove_repeats(docs, whole_characters=True).collect():
@@ -55,6 +61,19 @@ def test_repeats_match_a_set_of_all_strings(docs, empty, monkeypatch):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_passages_that_most_documents_hold(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 20_000)
+    rng = random.Random(3)
+    passage = sentence(rng, 30)
+    texts = []
+    for k in range(2 * repeats.FREQUENT):
+        low = rng.randrange(40)
+        texts.append(f"{sentence(rng, k % 9)} {passage[low:]} {sentence(rng, 6)}{passage[: 30 + k % 60]}")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(rows).collect()}
+    assert got == dict(enumerate(without_earlier_strings(texts)))
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (1, 50)])
 def test_jaccard_classes_match_all_pairs(docs, empty, words, percent):
     texts = [*made_up_texts(), made_up_texts()[0]]

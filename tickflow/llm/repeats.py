@@ -143,7 +143,7 @@ def _nth_of_id(block: pa.Table) -> np.ndarray:
 
 
 def _shared_pieces(block: pa.Table, shared: pa.Table, n_blocks: int) -> pa.Table:
-    """Pieces of text around shared anchors; those that an earlier document of the block holds come without text."""
+    """Pieces of text around shared anchors, and without text, the ranges that an earlier document of the block holds."""
     data, starts = utf8_arrays(block["text"])
     found = [np.frombuffer(b, np.uint32) for b in shared["anchors"].to_pylist()]
     places = np.repeat(shared["place"].to_numpy(), [len(f) for f in found])
@@ -170,15 +170,22 @@ def _shared_pieces(block: pa.Table, shared: pa.Table, n_blocks: int) -> pa.Table
     new[1:] = text[1:] != text[:-1]
     earliest = doc[np.flatnonzero(new)][np.cumsum(new) - 1] if len(doc) else doc
     sent = doc == earliest
-    lengths = np.where(sent, last - first, 0)
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    covered, covered_end = _united(first[~sent], last[~sent])
+    covered_at = np.searchsorted(starts, covered, "right") - 1
+    first, last, at = first[sent], last[sent], at[sent]
+    lengths = np.append(last - first, np.zeros_like(covered))
     pieces = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data[spans(first, lengths)])]
+        pa.large_binary(),
+        len(lengths),
+        [None, pa.py_buffer(np.append(0, np.cumsum(lengths))), pa.py_buffer(data[spans(first, last - first)])],
     )
+    # Settled ranges meet nothing, so they are dealt by position rather than to the place of a frequent anchor.
+    key = np.append(key[sent], mix(covered.astype(np.uint64)))
+    first, last, at = np.append(first, covered), np.append(last, covered_end), np.append(at, covered_at)
     return pa.table(
         {
             "anchor": key.view(np.int64),
-            "doc_id": doc,
+            "doc_id": block["doc_id"].to_numpy()[at],
             "nth": _nth_of_id(block)[at],
             "first": first - starts[at],
             "last": last - starts[at],
@@ -187,6 +194,15 @@ def _shared_pieces(block: pa.Table, shared: pa.Table, n_blocks: int) -> pa.Table
     )
 
 
+def _united(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest ranges that cover the same places, where overlapping ones become one."""
+    order = np.argsort(first)
+    first, reach = first[order], np.maximum.accumulate(last[order])
+    new = np.ones(len(first), bool)
+    new[1:] = first[1:] >= reach[:-1]
+    return first[new], reach[np.append(new[1:], True)[: len(new)]]
+
+
 def nearest_smaller(values: np.ndarray) -> np.ndarray:
     """Index of the nearest earlier entry with a smaller value, or -1."""
     found = np.arange(-1, len(values) - 1)
