@@ -61,12 +61,14 @@ def test_repeats_match_a_set_of_all_strings(docs, empty, monkeypatch):
     assert repeats.remove_repeats(empty).count() == 0
 
 
-def test_passages_that_most_documents_hold(spark, monkeypatch):
+@pytest.mark.parametrize("frequent", [8, repeats.FREQUENT])
+def test_passages_that_most_documents_hold(spark, monkeypatch, frequent):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
     rng = random.Random(3)
     passage = sentence(rng, 30)
     texts = []
-    for k in range(2 * repeats.FREQUENT):
+    for k in range(500):
         low = rng.randrange(40)
         texts.append(f"{sentence(rng, k % 9)} {passage[low:]} {sentence(rng, 6)}{passage[: 30 + k % 60]}")
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")

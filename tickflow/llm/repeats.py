@@ -27,8 +27,9 @@ from tickflow.session import materialize
 #: Bytes of a string that counts as repeated, and of the substrings that anchors are chosen from.
 LENGTH, ANCHOR = 50, 24
 BLOCK_BYTES = 4 << 20
-#: An anchor that this many documents hold is dealt out by whole windows instead.
-FREQUENT = 256
+#: An anchor with this many different texts around it, in all blocks together, is dealt out by whole windows
+#: instead.  Below that, the texts of an anchor take a few megabytes where they meet.
+FREQUENT = 1 << 14
 #: Windows put in suffix order at once.
 SORT_WINDOWS = 1 << 18
 
@@ -82,19 +83,26 @@ def _place_and_rest(anchors: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.
 
 
 def _anchors_of(block: pa.Table, n_blocks: int) -> pa.Table:
-    """The anchors of a block and how many of its documents hold each, by the place where they are counted."""
+    """The anchors of a block with a count for each, by the place where they are counted.
+
+    The count is 1 for an anchor of a single document, and otherwise 2 or the
+    number of different texts around the anchor, whichever is more.
+    """
     data, starts = utf8_arrays(block["text"])
-    parts = [(key, np.searchsorted(starts, begin, "right")) for begin, _, key, _ in _runs(data, starts)]
-    keys = np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in parts)])
-    docs = np.concatenate([np.zeros(0, np.int64), *(d for _, d in parts)])
-    order = np.argsort(keys, kind="stable")
-    keys, docs = keys[order], docs[order]
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for begin, end, key, content in _runs(data, starts):
+        parts.append((key, np.searchsorted(starts, begin, "right"), content(begin, end + LENGTH - 1)))
+    keys, docs, texts = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((texts, keys))
+    keys, docs, texts = keys[order], docs[order], texts[order]
     new = np.ones(len(keys), bool)
     new[1:] = keys[1:] != keys[:-1]
     other = new.copy()
-    other[1:] |= docs[1:] != docs[:-1]
-    at = np.flatnonzero(new)
-    counts = np.minimum(np.add.reduceat(other, at, dtype=np.int64), FREQUENT).astype(np.uint16) if len(at) else at.astype(np.uint16)
+    other[1:] |= texts[1:] != texts[:-1]
+    at, counts = np.flatnonzero(new), np.zeros(0, np.uint16)
+    if len(at):
+        several = np.maximum.reduceat(docs, at) > np.minimum.reduceat(docs, at)
+        counts = np.where(several, np.clip(np.add.reduceat(other, at, dtype=np.int64), 2, 0xFFFF), 1).astype(np.uint16)
     place, keys = _place_and_rest(keys[at], n_blocks)
     order = np.argsort(place, kind="stable")
     cuts = np.flatnonzero(np.diff(place[order])) + 1
@@ -109,8 +117,8 @@ def _anchors_of(block: pa.Table, n_blocks: int) -> pa.Table:
     )
 
 
-def _shared_anchors(place: pa.Table) -> pa.Table:
-    """For each block, those of its anchors that several documents hold."""
+def _shared_anchors(place: pa.Table, frequent: int) -> pa.Table:
+    """For each block, those of its anchors that several documents hold, and which of these are frequent."""
     keys = [np.frombuffer(b, np.uint32) for b in place["anchors"].to_pylist()]
     counts = np.concatenate([np.frombuffer(b, np.uint16) for b in place["counts"].to_pylist()]).astype(np.int64)
     flat = np.concatenate(keys)
@@ -126,7 +134,7 @@ def _shared_anchors(place: pa.Table) -> pa.Table:
             "block": place["block"],
             "place": place["place"],
             "anchors": pa.array([k[t > 1].tobytes() for k, t in zip(keys, by_block)], pa.binary()),
-            "frequent": pa.array([(t[t > 1] >= FREQUENT).tobytes() for t in by_block], pa.binary()),
+            "frequent": pa.array([(t[t > 1] >= frequent).tobytes() for t in by_block], pa.binary()),
         }
     )
 
@@ -327,7 +335,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     other.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = -(-size // BLOCK_BYTES) or 1
+    n_blocks, frequent = -(-size // BLOCK_BYTES) or 1, FREQUENT
     place_of_id = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))
     others = [F.col(c) for c in docs.columns if c not in ("text", "n_bytes", "removed", "kept")]
     rows = docs.select("doc_id", "text", F.struct(*others).alias("row"))
@@ -340,7 +348,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
         lambda block: _anchors_of(block, n_blocks), "place bigint, block bigint, anchors binary, counts binary"
     )
     shared = anchors.groupBy("place").applyInArrow(
-        _shared_anchors, "block bigint, place bigint, anchors binary, frequent binary"
+        lambda place: _shared_anchors(place, frequent), "block bigint, place bigint, anchors binary, frequent binary"
     )
     pieces = by_block.cogroup(shared.groupBy("block")).applyInArrow(
         lambda block, found: _shared_pieces(block, found, n_blocks),
