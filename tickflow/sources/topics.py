@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.operators.ordering import with_global_rank
 from tickflow.schemas import TOPIC_RECORDS
 
 
@@ -55,6 +56,19 @@ def keyed_records(rows: DataFrame, key: str, value: str, order: list[str], topic
     )
 
 
+def numbered_records(records: DataFrame, order: list[str], first_offset: int = 0) -> DataFrame:
+    """Records in the shape that a topic returns them in, with the time of writing as their timestamp.
+
+    Offsets start after ``first_offset`` and increase within a partition in
+    ``order``; as in a compacted topic, they may have gaps.
+    """
+    ranked = with_global_rank(records, ["partition", *order], "offset")
+    offset = F.col("offset") + F.lit(first_offset).cast("bigint")
+    return ranked.withColumns({"offset": offset, "timestamp": F.current_timestamp()}).select(
+        *[f.name for f in TOPIC_RECORDS.fields]
+    )
+
+
 def write_records(records: DataFrame, order: list[str], target: dict) -> None:
     """Write records so that each topic partition receives its rows in order.
 
@@ -70,4 +84,4 @@ def write_records(records: DataFrame, order: list[str], target: dict) -> None:
             **target["kafka"]
         ).save()
         return
-    records.orderBy("partition", *order).write.mode(target.get("mode", "errorifexists")).parquet(target["path"])
+    numbered_records(records, order).write.mode(target.get("mode", "errorifexists")).parquet(target["path"])
