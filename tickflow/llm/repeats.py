@@ -31,7 +31,7 @@ BLOCK_BYTES = 4 << 20
 #: instead.  Below that, the texts of an anchor take a few megabytes where they meet.
 FREQUENT = 1 << 14
 #: Windows put in suffix order at once.
-SORT_WINDOWS = 1 << 18
+SORT_WINDOWS = 1 << 16
 
 _STEP = 1 << 19
 _VALUES = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -221,15 +221,25 @@ def nearest_smaller(values: np.ndarray) -> np.ndarray:
         found[open_] = found[found[open_]]
 
 
-def _repeated_windows(windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
+def _suffix_order(data: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the windows that begin at ``begin``, and in that order, a number that equal windows share.
+
+    Windows are read eight bytes at a time, since copies of whole ones would take many times the memory.
+    """
+    eight = np.lib.stride_tricks.sliding_window_view(data, 8)
+    words = [eight[begin + k].view(">u8")[:, 0].astype(np.uint64) for k in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
+    order = np.lexsort(words[::-1])
+    new = np.zeros(len(order), bool)
+    for word in words:
+        word = word[order]
+        new[1:] |= word[1:] != word[:-1]
+    return order, np.cumsum(new)
+
+
+def _repeated_windows(data: np.ndarray, begin: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Which windows also start in an earlier document, from their suffix order."""
-    words = np.ascontiguousarray(windows[:, :48]).view(">u8").astype(np.uint64)
-    tail = np.ascontiguousarray(windows[:, 48:]).view(">u2")[:, 0].astype(np.uint16)
-    order = np.lexsort((tail, *words.T[::-1]))
-    words, tail, docs = words[order], tail[order], docs[order]
-    new = np.ones(len(order), np.int64)
-    new[1:] = (tail[1:] != tail[:-1]) | (words[1:] != words[:-1]).any(1)
-    same = np.cumsum(new)
+    order, same = _suffix_order(data, begin)
+    docs = docs[order]
     before = nearest_smaller(docs)
     after = len(docs) - 1 - nearest_smaller(docs[::-1])[::-1]
     repeated = (before >= 0) & (same[before] == same)
@@ -261,9 +271,8 @@ def _repeated_ranges(pieces: pa.Table) -> pa.Table:
         if totals[cut] - totals[done] < SORT_WINDOWS and cut < len(open_):
             continue
         part, n = open_[done:cut], counts[done:cut]
-        view = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
         owner = np.repeat(np.arange(len(part)), n)
-        hit = _repeated_windows(view[spans(offsets[part], n)], docs[part][owner])
+        hit = _repeated_windows(data, spans(offsets[part], n), docs[part][owner])
         place = np.flatnonzero(hit)
         if len(place):
             breaks = np.flatnonzero((np.diff(place) > 1) | (np.diff(owner[place]) > 0))
