@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tickflow.functions.jsonfields import parse_object
 from tickflow.functions.times import iso_millis_text, parse_instant
 from tickflow.functions.watchlist import watchlist_items
+from tickflow.operators.gauges import gauge_samples
+from tickflow.operators.state import state_marks
 from tickflow.operators.table import requested_ids
 from tickflow.plans import ingest, topics
+from tickflow.plans.state import typed_updates
 from tickflow.session import new_output_path, write_once
 from tickflow.sources.tables import read_table
 from tickflow.streaming import jobs
@@ -28,6 +31,42 @@ def test_normalize_keeps_lagging_partitions_and_drops_later_copies(spark, tiny_d
     assert got == sorted(topics.normalize_raw_ticks(spark, tiny_dir).select(*keys).collect())
 
 
+def partition_by_partition(spark, records):
+    """A source that gives one topic partition a batch, the last partition first."""
+    inbox = new_output_path(spark, "inbox")
+    for (partition,) in sorted(records.select("partition").distinct().collect(), reverse=True):
+        records.filter(F.col("partition") == partition).coalesce(1).write.mode("append").parquet(inbox)
+    return {"path": inbox, "max_files_per_trigger": 1}
+
+
+def test_new_pairs_name_the_earliest_record_of_all_partitions(spark, tiny_dir):
+    records, out = read_table(spark, tiny_dir, "typed_tick_records"), new_output_path(spark, "pairs")
+    # Made up for the test: the records of a pair are spread over partitions.
+    spread = records.withColumn("partition", (F.col("offset") % 3).cast("int"))
+    jobs.start_new_pairs(spark, partition_by_partition(spark, spread), out, {"availableNow": True}, partitions=3)
+    got = spark.read.parquet(f"{out}/announced").drop("batch")
+    strict = topics.strict_values(spread).filter("pair is not null and failed_at is null")
+    first = strict.groupBy("pair").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("r"))
+    want = first.select("pair", "r.partition", "r.offset", F.col("r.timestamp").alias("registered_at"))
+    assert got.count() > 0 and sorted(got.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("partitions", [3, 4])
+def test_samples_wait_for_all_partitions(spark, tiny_dir, partitions):
+    records, out = read_table(spark, tiny_dir, "typed_tick_records"), new_output_path(spark, "samples")
+    least = records.agg(F.min("timestamp")).first()[0]
+    spread = records.filter(F.col("timestamp") < F.lit(least + dt.timedelta(hours=12))).withColumn(
+        "partition", (F.col("offset") % 3).cast("int")
+    )
+    jobs.start_gauge_samples(
+        spark, partition_by_partition(spark, spread), out, trigger={"availableNow": True}, partitions=partitions
+    )
+    got = spark.read.parquet(f"{out}/samples").drop("batch")
+    low, high = (F.lit(t).cast("timestamp") for t in spread.agg(F.min("timestamp"), F.max("timestamp")).first())
+    want = gauge_samples(state_marks(typed_updates(spread), "timestamp", low, high, 30)).filter(F.col("sample_time") < high)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
+
+
 @pytest.mark.parametrize("setting_id", [3, 5, 7])
 def test_watchlists_without_pairs_give_no_ticks(spark, tiny_dir, setting_id):
     assert jobs.stream_ingest(spark, tiny_dir, setting_id).count() == ingest.publish_raw_ticks(spark, tiny_dir, setting_id).count()
