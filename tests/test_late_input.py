@@ -5,14 +5,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.functions.jsonfields import parse_object
+from tickflow.functions.jsonfields import parse_object, with_fields
 from tickflow.functions.times import iso_millis_text, parse_instant
 from tickflow.functions.watchlist import watchlist_items
 from tickflow.operators.gauges import gauge_samples
 from tickflow.operators.state import state_marks
 from tickflow.operators.table import requested_ids
 from tickflow.plans import ingest, topics
-from tickflow.plans.state import typed_updates
+from tickflow.plans.state import pair_gauges, refresh_pair_state, typed_updates
 from tickflow.session import new_output_path, write_once
 from tickflow.sources.tables import read_table
 from tickflow.streaming import jobs
@@ -91,6 +91,19 @@ def test_text_after_an_object_is_refused(spark):
     assert values(spark, texts, lambda t: parse_object(t).isNotNull()) == [True, True, *[False] * 5]
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    rows = spark.createDataFrame([('{"a":1,"b":"x","a":"2"}',)], "t string")
+    assert with_fields(rows, F.col("t"), ["a"]).select(F.col("_v_a").cast("string"), "_t_a").first() == ("2", "STRING")
+
+
+def test_refreshed_state_comes_with_its_gauges(spark, tiny_dir):
+    out = new_output_path(spark, "state")
+    state = refresh_pair_state(spark, tiny_dir, out)
+    gauges = spark.read.parquet(f"{out}/gauges")
+    assert gauges.count() == 7 * state.count() > 0
+    assert gauges.exceptAll(pair_gauges(spark, tiny_dir)).isEmpty()
+
+
 def test_newlines_are_not_ignored(spark):
     assert values(spark, ["2024-01-01T00:00:00Z\n"], parse_instant) == [None]
     assert values(spark, ["A,B,,\n", "A,B,,"], lambda t: F.size(watchlist_items(t))) == [4, 2]

@@ -13,7 +13,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize(
     "job",
-    [state.refresh_pair_state, state.pair_state_as_of, state.registered_pairs, state.latest_per_pair,
+    [state.current_state, state.pair_state_as_of, state.registered_pairs, state.latest_per_pair,
      quality.partial_tick_rates, ingest.ingest_outcome_summary, topics.cast_measures_strict],
 )
 def test_no_python_and_no_sort_aggregate(spark, tiny_dir, job):
@@ -23,7 +23,7 @@ def test_no_python_and_no_sort_aggregate(spark, tiny_dir, job):
 
 
 def test_pair_state_shuffles_once_after_partial_aggregation(spark, tiny_dir):
-    plan = _plan(state.refresh_pair_state(spark, tiny_dir))
+    plan = _plan(state.current_state(spark, tiny_dir))
     hash_exchanges = re.findall(r"Exchange hashpartitioning", plan)
     assert len(hash_exchanges) == 1
     assert plan.count("HashAggregate") == 2

@@ -55,7 +55,9 @@ def with_fields(df: DataFrame, text: Column, names: list[str]) -> DataFrame:
 
     The type is STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID (JSON null),
     OBJECT<...>, ARRAY<...> or BOOLEAN, and null when the field is absent.
+    Of a repeated key the last value counts; the session is set to accept such objects.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = df.withColumn(OBJ, parse_object(text))
     staged = staged.withColumns({f"_v_{n}": F.variant_get(F.col(OBJ), f"$.{n}", "variant") for n in names})
     return staged.withColumns({f"_t_{n}": F.schema_of_variant(value_col(n)) for n in names})

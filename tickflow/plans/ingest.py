@@ -112,12 +112,10 @@ def publish_raw_ticks(spark: SparkSession, tables_dir: str, setting_id: int = 1)
 def raw_topic_encode(spark: SparkSession, tables_dir: str, setting_id: int = 1) -> DataFrame:
     """Published raw ticks as topic records: seq, key (pair bytes) and JSON value.
 
-    Runs the ingest job, whose records are written in seq order within each
-    pair, and returns the records it wrote.
+    Runs the ingest job, which writes these records to the raw topic in seq order within each pair.
     """
-    paths = publish(spark, tables_dir, setting_id)
-    topic = spark.read.parquet(paths["topic"])
-    return topic.select("seq", "key", F.col("value").cast("string").alias("value"))
+    ticks = spark.read.parquet(publish(spark, tables_dir, setting_id)["ticks"])
+    return raw_tick_values(ticks).select("seq", F.col("pair").cast("binary").alias("key"), "value")
 
 
 def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,11 +27,24 @@ def typed_updates(records: DataFrame) -> DataFrame:
     return S.updates_from_strict(strict_values(records), record_key())
 
 
-def refresh_pair_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current price, quote, volume, size, RFQ volume and spread of every pair."""
+def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The state of every pair after all typed records."""
     return S.fold_state(typed_updates(typed_records(spark, tables_dir)))
 
 
+def refresh_pair_state(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current price, quote, volume, size, RFQ volume and spread of every pair.
+
+    The state is written to ``state`` and its seven gauges to ``gauges``
+    under ``out_dir``; returns the state as written.
+    """
+    base = out_dir or new_output_path(spark, "refresh_pair_state")
+    current_state(spark, tables_dir).write.mode("errorifexists").parquet(f"{base}/state")
+    state = spark.read.parquet(f"{base}/state")
+    G.pair_gauges(state).write.mode("errorifexists").parquet(f"{base}/gauges")
+    return state
+
+
 def pair_state_as_of(spark: SparkSession, tables_dir: str, at: str = "2024-06-10T00:00:00Z") -> DataFrame:
     """The pair state the gauges showed at instant ``at`` (records at ``at`` count)."""
     records = typed_records(spark, tables_dir).filter(F.col("timestamp") <= instant(at))
@@ -40,7 +53,7 @@ def pair_state_as_of(spark: SparkSession, tables_dir: str, at: str = "2024-06-10
 
 def stale_spread_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs whose reported spread differs from their current ask minus bid."""
-    return S.stale_spreads(refresh_pair_state(spark, tables_dir))
+    return S.stale_spreads(current_state(spark, tables_dir))
 
 
 def registered_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +112,7 @@ def merge_pair_state(
 
 def pair_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven labelled gauges of every pair with state."""
-    return G.pair_gauges(refresh_pair_state(spark, tables_dir))
+    return G.pair_gauges(current_state(spark, tables_dir))
 
 
 def export_gauges(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -128,15 +128,12 @@ def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_topic_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed ticks as topic records: source partition and offset, key and JSON value."""
-    paths = normalize(spark, tables_dir)
-    topic = spark.read.parquet(paths["topic"])
-    return topic.select(
-        F.col("source_partition").alias("partition"),
-        F.col("source_offset").alias("offset"),
-        "key",
-        F.col("value").cast("string").alias("value"),
-    )
+    """Typed ticks as topic records: source partition and offset, key and JSON value.
+
+    Runs the typing job, which writes these records to the typed topic under offsets of its own.
+    """
+    ticks = spark.read.parquet(normalize(spark, tables_dir)["typed"])
+    return typed_values(ticks).select("partition", "offset", F.col("pair").cast("binary").alias("key"), "value")
 
 
 def typed_topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
