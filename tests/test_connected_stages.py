@@ -11,3 +11,11 @@ def test_responses_to_pair_state_through_written_topics(spark, tiny_dir, tmp_pat
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
     offsets = spark.read.parquet(f"{tmp_path}/raw_tick_records.parquet").select("partition", "offset")
     assert offsets.distinct().count() == offsets.count()
+
+
+def test_encoded_records_name_their_source(spark, tiny_dir):
+    raw = ingest.raw_topic_encode(spark, tiny_dir)
+    ticks = ingest.publish_raw_ticks(spark, tiny_dir)
+    assert sorted(r.seq for r in raw.collect()) == sorted(r.seq for r in ticks.collect())
+    typed = topics.typed_topic_encode(spark, tiny_dir).select("partition", "offset")
+    assert sorted(typed.collect()) == sorted(topics.normalize_raw_ticks(spark, tiny_dir).select("partition", "offset").collect())
