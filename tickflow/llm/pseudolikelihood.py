@@ -2,9 +2,11 @@
 
 A window network predicts each word from the three words on either side of it.
 The sum of the log-probabilities of all words in a document is its score.  The
-words of the whole corpus are counted for the vocabulary, and the network
-learns from masked words of every document: each task improves the same
-weights on its own rows, and the results are averaged.
+words of the whole corpus are counted.  The network tells the most frequent ones
+apart and predicts all others as one class, within which each word has its share
+of the class's occurrences.  The network learns from masked words of every
+document: each task improves the same weights on its own rows, and the results
+are averaged.
 """
 
 from __future__ import annotations
@@ -13,12 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.textarrays import mix, slices, small_batches, utf8_arrays, word_hashes
+from tickflow.session import materialize
 
-#: Words with an own id, in groups: a word is predicted as its group, then as itself in the group.  Id 0 is any other word.
+#: Words with an own id, in groups: a word is predicted as its group, then as itself in the group.  Id 0 is the class of all other words.
 GROUPS, GROUP_WORDS = 64, 64
 REACH, WIDTH, HIDDEN = 3, 12, 32
 #: One word in so many is masked for learning; rounds of averaging; words in one step; step size.
@@ -181,38 +185,80 @@ def _improved(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray) -> np.n
     return np.concatenate([np.frombuffer(r["total"], np.float32) / np.float32(r["n"]) for r in whole]) if whole else flat
 
 
-def learn_model(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
-    """Count the words of all documents, then learn from all of them."""
-    frequent = count_words(docs).orderBy(F.desc("n"), "word").limit(GROUPS * GROUP_WORDS - 1).collect()
+def learn_model(docs: DataFrame) -> tuple[Vocabulary, np.ndarray, DataFrame]:
+    """Count the words of all documents, then learn from all of them.
+
+    Returns the network's words and weights, and the counts of all words.
+    """
+    counts = materialize(count_words(docs))
+    frequent = counts.orderBy(F.desc("n"), "word").limit(GROUPS * GROUP_WORDS - 1).collect()
     vocabulary, flat = Vocabulary([r["word"] for r in frequent]), first_weights()
     for _ in range(ROUNDS):
         flat = _improved(docs, vocabulary, flat)
-    return vocabulary, flat
+    return vocabulary, flat, counts
 
 
-def score_documents(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray) -> DataFrame:
-    """Score every whole text: ``doc_id``, ``n_words``, ``log_likelihood`` and ``per_word``.
+def _parts(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray) -> DataFrame:
+    """What the scores are summed from, several rows for each text, which share ``row``.
 
-    A text without words, or a null text, has log-likelihood 0 and no value
-    per word.  Every row gives one row; other columns are ignored.
+    One has ``doc_id``, ``n_words`` and the network's ``log_chance``.  The
+    others have a ``word`` outside the vocabulary and how many ``times`` it occurs.
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, flat))  # of a fixed size
+    schema = "row bigint, word bigint, times bigint, doc_id bigint, n_words bigint, log_chance double"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, flat = shared.value
-        network = WindowNetwork(flat)
+        network, first = WindowNetwork(flat), TaskContext.get().partitionId() << 40
         for batch in small_batches(batches):
-            sizes, sums = np.zeros(len(batch), np.int64), np.zeros(len(batch))
             for low, hashes, bounds in _words(batch):
                 context, target = words.windows(hashes, bounds)
                 parts = [network.log_chances(context[a : a + 16384], target[a : a + 16384]) for a in range(0, len(target), 16384)]
                 total = np.append(0, np.cumsum(np.concatenate([np.zeros(0), *parts])))
-                rows = slice(low, low + len(bounds) - 1)
-                sizes[rows], sums[rows] = np.diff(bounds), total[bounds[1:]] - total[bounds[:-1]]
-            columns = [batch["doc_id"], pa.array(sizes), pa.array(sums)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "log_likelihood"])
+                n = len(bounds) - 1
+                rows = np.arange(first + low, first + low + n)
+                # The word of a text's own row is only there to deal these rows out evenly.
+                whole = [rows, mix(rows.astype(np.uint64)).view(np.int64), np.zeros(n, np.int64), batch["doc_id"].slice(low, n)]
+                whole += [np.diff(bounds), total[bounds[1:]] - total[bounds[:-1]]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in whole], names)
+                rare = np.flatnonzero(target == 0)
+                owner, word = np.repeat(rows, np.diff(bounds))[rare], hashes[rare]
+                order = np.lexsort((word, owner))
+                owner, word = owner[order], word[order]
+                new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (word[1:] != word[:-1]))[: len(word)])
+                found = [owner[new], word[new].view(np.int64), np.diff(new, append=len(word))]
+                nothing = [pa.nulls(len(new), t) for t in (pa.int64(), pa.int64(), pa.float64())]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, found), *nothing], names)
+            first += len(batch)
+
+    names = [field.split()[0] for field in schema.split(", ")]
+    return docs.select("doc_id", "text").mapInArrow(score, schema)
+
+
+def score_documents(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray, counts: DataFrame) -> DataFrame:
+    """Score every whole text: ``doc_id``, ``n_words``, ``log_likelihood`` and ``per_word``.
 
-    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, n_words bigint, log_likelihood double")
+    A word outside the vocabulary is as likely as its class, times its share
+    of the class's occurrences in ``counts``; a word that is not there counts
+    as one that occurred once.  A text without words, or a null text, has
+    log-likelihood 0 and no value per word.  Every row gives one row; other
+    columns are ignored.
+    """
+    known = vocabulary.hashes.view(np.int64).tolist()
+    rare = counts.join(F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in known], "word bigint")), "word", "left_anti")
+    of_class = (rare.agg(F.sum("n")).first()[0] or 0) + 1
+    share = F.log(F.coalesce("n", F.lit(1)) / F.lit(of_class))
+    scored = (
+        _parts(docs, vocabulary, flat)
+        .join(rare, "word", "left")
+        .groupBy("row")
+        .agg(
+            F.max("doc_id").alias("doc_id"),
+            F.max("n_words").alias("n_words"),
+            F.sum(F.coalesce("log_chance", F.col("times") * share)).alias("log_likelihood"),
+        )
+        .drop("row")
+    )
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 
