@@ -202,6 +202,12 @@ def test_likelihood_prefers_text_in_order(spark, empty):
     assert pseudolikelihood.score_documents(empty, *pseudolikelihood.learn_model(empty)).count() == 0
 
 
+def test_every_word_is_learnt_from_once():
+    words = np.random.default_rng(1).integers(0, 50, 3000).astype(np.uint64)
+    places = [pseudolikelihood.masked_words(words, nth) for nth in range(pseudolikelihood.ROUNDS)]
+    assert all(map(len, places)) and sorted(np.concatenate(places)) == list(range(3000))
+
+
 def test_rare_and_unseen_words_are_unlikely(spark, monkeypatch):
     monkeypatch.setattr(pseudolikelihood, "GROUPS", 1)
     rng = random.Random(7)

@@ -4,9 +4,9 @@ A window network predicts each word from the three words on either side of it.
 The sum of the log-probabilities of all words in a document is its score.  The
 words of the whole corpus are counted.  The network tells the most frequent ones
 apart and predicts all others as one class, within which each word has its share
-of the class's occurrences.  The network learns from masked words of every
-document: each task improves the same weights on its own rows, and the results
-are averaged.
+of the class's occurrences.  The network learns from every word of every document,
+each masked in one of the rounds: each task improves the same weights on its own
+rows, and the results are averaged.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from tickflow.session import materialize
 #: Words with an own id, in groups: a word is predicted as its group, then as itself in the group.  Id 0 is the class of all other words.
 GROUPS, GROUP_WORDS = 64, 64
 REACH, WIDTH, HIDDEN = 3, 12, 32
-#: One word in so many is masked for learning; rounds of averaging; words in one step; step size.
-MASKED, ROUNDS, STEP_WORDS, RATE = 16, 2, 2048, 0.01
+#: Rounds of averaging, each of which masks its own share of the words; words in one step; step size.
+ROUNDS, STEP_WORDS, RATE = 2, 2048, 0.01
 #: Pieces that the weights are averaged in, and tasks whose pieces are summed at once.
 PIECES, SUMMED = 16, 64
 
@@ -64,6 +64,8 @@ class WindowNetwork:
         self.flat = flat.copy()
         self.weights = _named(self.flat)
         self.moments = np.zeros((2, len(flat)), np.float32)
+        #: Memory that every step of learning uses again, since new pages cost more than the sums.
+        self.slope, self.change = np.zeros((2, len(flat)), np.float32)
         self.steps = 0
 
     def _forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,46 +73,61 @@ class WindowNetwork:
         hidden = np.tanh(inputs @ self.weights["hidden"])
         return inputs, hidden, _log_softmax(hidden @ self.weights["group"] + self.weights["group_bias"])
 
-    def _by_group(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        group = target // GROUP_WORDS
-        order = np.argsort(group, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            if len(rows):
-                yield int(group[rows[0]]), rows
+    def _of_groups(self, hidden: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """For targets in order of their groups, the values of all words in each one's group, and each group's rows."""
+        ends = np.searchsorted(target, np.arange(GROUPS + 1) * GROUP_WORDS)
+        groups = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b]
+        values = np.empty((len(target), GROUP_WORDS), np.float32)
+        for g, rows in groups:
+            np.matmul(hidden[rows], self.weights["word"][g], out=values[rows])
+            values[rows] += self.weights["word_bias"][g]
+        return values, groups
 
     def log_chances(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        _, hidden, groups = self._forward(context)
-        result = groups[np.arange(len(target)), target // GROUP_WORDS]
-        for g, rows in self._by_group(target):
-            words = _log_softmax(hidden[rows] @ self.weights["word"][g] + self.weights["word_bias"][g])
-            result[rows] += words[np.arange(len(rows)), target[rows] % GROUP_WORDS]
+        order, each = np.argsort(target.astype(np.uint16), kind="stable"), np.arange(len(target))
+        target = target[order]
+        _, hidden, groups = self._forward(context[order])
+        words = _log_softmax(self._of_groups(hidden, target)[0])
+        result = np.empty(len(target), np.float32)
+        result[order] = groups[each, target // GROUP_WORDS] + words[each, target % GROUP_WORDS]
         return result
 
     def learn(self, context: np.ndarray, target: np.ndarray) -> None:
         """One Adam step towards likelier targets."""
-        slope_flat = np.zeros_like(self.flat)
-        slope, n = _named(slope_flat), len(target)
+        order, each = np.argsort(target.astype(np.uint16), kind="stable"), np.arange(len(target))
+        context, target = context[order], target[order]
+        self.slope[:] = 0
+        slope, n = _named(self.slope), len(target)
         inputs, hidden, groups = self._forward(context)
         error = np.exp(groups)
-        error[np.arange(n), target // GROUP_WORDS] -= 1
+        error[each, target // GROUP_WORDS] -= 1
         slope["group"][:] = hidden.T @ error
         slope["group_bias"][:] = error.sum(0)
         back = error @ self.weights["group"].T
-        for g, rows in self._by_group(target):
-            error = np.exp(_log_softmax(hidden[rows] @ self.weights["word"][g] + self.weights["word_bias"][g]))
-            error[np.arange(len(rows)), target[rows] % GROUP_WORDS] -= 1
-            slope["word"][g] = hidden[rows].T @ error
-            slope["word_bias"][g] = error.sum(0)
-            back[rows] += error @ self.weights["word"][g].T
+        values, parts = self._of_groups(hidden, target)
+        error = np.exp(_log_softmax(values))
+        error[each, target % GROUP_WORDS] -= 1
+        slope["word_bias"][[g for g, _ in parts]] = np.add.reduceat(error, [rows.start for _, rows in parts])
+        for g, rows in parts:
+            slope["word"][g] = hidden[rows].T @ error[rows]
+            back[rows] += error[rows] @ self.weights["word"][g].T
         back *= 1 - hidden**2
         slope["hidden"][:] = inputs.T @ back
-        np.add.at(slope["embed"], context.ravel(), (back @ self.weights["hidden"].T).reshape(-1, WIDTH))
-        slope_flat /= n
+        to_inputs = (back @ self.weights["hidden"].T).reshape(-1, WIDTH)
+        for k in range(WIDTH):
+            slope["embed"][:, k] = np.bincount(context.ravel(), to_inputs[:, k], len(slope["embed"]))
+        self.slope /= n
         self.steps += 1
-        self.moments[0] += 0.1 * (slope_flat - self.moments[0])
-        self.moments[1] += 0.01 * (slope_flat**2 - self.moments[1])
-        rate = RATE * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
-        self.flat -= rate * self.moments[0] / (np.sqrt(self.moments[1]) + 1e-8)
+        for moment, share in zip(self.moments, (0.1, 0.01)):
+            np.subtract(self.slope, moment, out=self.change)
+            self.change *= share
+            moment += self.change
+            np.square(self.slope, out=self.slope)
+        np.sqrt(self.moments[1], out=self.change)
+        self.change += 1e-8
+        np.divide(self.moments[0], self.change, out=self.change)
+        self.change *= RATE * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+        self.flat -= self.change
 
 
 class Vocabulary:
@@ -151,8 +168,14 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _improved(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray) -> np.ndarray:
-    """The weights after one pass over the masked words of all documents."""
+def masked_words(hashes: np.ndarray, nth: int) -> np.ndarray:
+    """Places of the words to learn from in the ``nth`` round; each place is in one round."""
+    places = np.arange(len(hashes), dtype=np.uint64)
+    return np.flatnonzero(mix(hashes + places) % np.uint64(ROUNDS) == nth)
+
+
+def _improved(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray, nth: int) -> np.ndarray:
+    """The weights after the ``nth`` round over all documents, which learns from the words that it masks."""
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, flat))  # of a fixed size
     schema = "piece int, batch bigint, n bigint, total binary"
 
@@ -162,7 +185,7 @@ def _improved(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray) -> np.n
         for batch in small_batches(batches):
             for _, hashes, bounds in _words(batch):
                 context, target = words.windows(hashes, bounds)
-                masked = np.flatnonzero(mix(hashes + np.arange(len(hashes), dtype=np.uint64)) % np.uint64(MASKED) == 0)
+                masked = masked_words(hashes, nth)
                 for rows in np.split(masked, range(STEP_WORDS, len(masked), STEP_WORDS)):
                     if len(rows):
                         network.learn(context[rows], target[rows])
@@ -193,8 +216,8 @@ def learn_model(docs: DataFrame) -> tuple[Vocabulary, np.ndarray, DataFrame]:
     counts = materialize(count_words(docs))
     frequent = counts.orderBy(F.desc("n"), "word").limit(GROUPS * GROUP_WORDS - 1).collect()
     vocabulary, flat = Vocabulary([r["word"] for r in frequent]), first_weights()
-    for _ in range(ROUNDS):
-        flat = _improved(docs, vocabulary, flat)
+    for nth in range(ROUNDS):
+        flat = _improved(docs, vocabulary, flat, nth)
     return vocabulary, flat, counts
 
 
