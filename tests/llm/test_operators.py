@@ -142,6 +142,17 @@ def test_languages_of_held_out_texts(spark, empty):
     assert language.learn_languages(empty) is None and language.identify_languages(new, None).count() == 52
 
 
+def test_languages_are_learnt_despite_many_copies(spark):
+    rng = random.Random(4)
+    texts = [(sentence(rng, 30, "abcdefg" if k % 2 else "defghij"), str(k % 2)) for k in range(500)]
+    once = spark.createDataFrame(texts, "text string, lang string")
+    copied = spark.range(300_000).selectExpr("'gab bag fed' text", "'1' lang")
+    model = language.learn_languages(once.union(copied))
+    assert model.languages == ["0", "1"]
+    got = language.identify_languages(once, model).collect()
+    assert sum(r.lang_pred == r.lang for r in got) >= 480
+
+
 def test_personal_data():
     # All names and numbers are made up for the test.
     text = "to a.b@c.example, a@b, 10.0.0.256 10.2.3.4 4539 5787 6362 1486 or +1 (269) 555-3296 4524132264652876"

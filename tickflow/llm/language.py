@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -22,7 +22,7 @@ from tickflow.llm.textarrays import small_batches, utf8_arrays
 #: Hashed n-gram features, a power of two.
 FEATURE_BITS = 14
 LONGEST_GRAM = 3
-#: About so many labelled texts of each language are learnt from, and so many of them are landmarks.
+#: At most so many different texts of each language are learnt from, and so many of them are landmarks.
 LEARN_TEXTS, LANDMARKS = 300, 32
 RIDGE = 1e-3
 #: Prediction for texts that are null or hold no letter.
@@ -66,18 +66,21 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     """Fit the model on rows with ``text`` and ``lang``; rows with a null in either are left out.
 
-    It learns from a sample of about ``LEARN_TEXTS`` texts of each language,
-    chosen by a hash of the text.  Without labelled rows there is no model.
+    It learns from ``LEARN_TEXTS`` different texts of each language, or all if
+    there are fewer, chosen by a hash of the text; copies count once.  Without
+    labelled rows there is no model.
     """
-    rows = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = labelled.filter("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    different = rows.select("lang", "hash").distinct()
+    counts = {r["lang"]: r["n"] for r in different.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return None
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, LEARN_TEXTS / n))))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
-    sample = rows.filter(chosen).toPandas().sort_values(["lang", "text"])
-    if sample.empty:
-        return None
+    # Twice the share that is needed, so that the window sorts few texts and still finds enough.
+    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 2 * LEARN_TEXTS / n))))
+    some = rows.filter(F.pmod("hash", F.lit(1 << 40)) < share[F.col("lang")] * (1 << 40))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    once = some.groupBy("lang", "hash").agg(F.min("text").alias("text")).withColumn("nth", nth)
+    sample = once.filter(F.col("nth") <= LEARN_TEXTS).select("text", "lang").toPandas().sort_values(["lang", "text"])
     languages = sorted(sample["lang"].unique())
     present = gram_presence(*utf8_arrays(pa.array(sample["text"], pa.string())))
     marks = sample.reset_index(drop=True).groupby("lang").head(LANDMARKS).index.to_numpy()
