@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.jaccardjoin import jaccard_classes
-from tickflow.llm.language import UNDETERMINED, identify_languages, learn_languages
+from tickflow.llm.language import UNDETERMINED, has_letters, identify_languages, learn_languages
 from tickflow.llm.packing import packed_positions
 from tickflow.llm.personaldata import learn_from, mask_personal_data
 from tickflow.llm.repeats import remove_repeats
@@ -19,8 +19,14 @@ from tickflow.session import new_output_path
 
 
 def drop_undetermined(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that are written in a language; null texts and texts without letters go."""
-    found = identify_languages(docs, learn_languages(docs))
+    """Keep the documents that are written in a language; null texts and texts without letters go.
+
+    Without any label to learn languages from, every text with a letter stays.
+    """
+    model = learn_languages(docs)
+    if model is None:
+        return docs.filter(has_letters(F.col("text")))
+    found = identify_languages(docs, model)
     return found.filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

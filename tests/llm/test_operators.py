@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -246,6 +247,12 @@ def test_best_branch_is_formatted_and_read_back(spark):
     assert replytrees.conversation_digests(spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")).count() == 0
 
 
+def test_documents_without_labels_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.drop_undetermined(spark, unlabelled, "")
+    assert {r.doc_id for r in left.collect()} == {None, *range(19)} - {4, 5, 6}
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, empty):
     for rows in (docs, empty):
         left = rows

@@ -95,6 +95,11 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     return LanguageModel(languages, landmarks, weights.astype(np.float32))
 
 
+def has_letters(text: Column) -> Column:
+    """True when the text holds a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row, from ``text`` alone.
 
@@ -122,7 +127,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
 
     schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    lettered = has_letters(F.col("text"))
     return docs.mapInArrow(predict, schema).withColumns(
         {
             "lang_pred": F.when(lettered, F.col("lang_pred")).otherwise(UNDETERMINED),
