@@ -30,26 +30,38 @@ def drop_undetermined(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return found.filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near copies.
+def with_row_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``row_id``, which tells all rows apart and follows the order of ``doc_id``.
 
-    Of rows that share an id one stays.  Rows without an id are all kept.
+    It is ``doc_id`` itself where that is present and unique throughout.
+    Otherwise the rows are numbered in a written table: those that share an
+    id as they come, and those without an id last.
     """
-    classes = jaccard_classes(docs)
-    dropped = classes.filter("doc_id <> component_id").select("doc_id").distinct()
-    rest = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
-    repeated = classes.groupBy("doc_id").count().filter("doc_id is not null and count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return rest.select(*docs.columns)
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return rest.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    unclear = docs.groupBy("doc_id").count().filter("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    path = new_output_path(spark, "corpus-row-ids")
+    place = F.monotonically_increasing_id()
+    ordered = docs.withColumn("row_id", place).orderBy(F.asc_nulls_last("doc_id"), "row_id")
+    ordered.withColumn("row_id", place).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each class of near copies: the one with the least id, or the first of those without."""
+    rows = with_row_ids(spark, docs)
+    classes = jaccard_classes(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    dropped = classes.filter("doc_id <> component_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(broadcast_if_small(dropped), "row_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents of which nothing is left go."""
-    found = remove_repeats(docs, whole_characters=True).filter("octet_length(kept) > 0 or n_bytes = 0")
+    rows = with_row_ids(spark, docs).withColumnsRenamed({"doc_id": "given_id", "row_id": "doc_id"})
+    found = remove_repeats(rows, whole_characters=True).filter("octet_length(kept) > 0 or n_bytes = 0")
     text = F.decode("kept", "UTF-8")
-    return found.withColumns({"text": text, "n_chars": F.char_length(text).cast("bigint")}).select(*docs.columns)
+    columns = {"doc_id": F.col("given_id"), "text": text, "n_chars": F.char_length(text).cast("bigint")}
+    return found.withColumns(columns).select(*docs.columns)
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

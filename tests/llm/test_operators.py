@@ -253,6 +253,19 @@ def test_documents_without_labels_stay(spark, docs):
     assert {r.doc_id for r in left.collect()} == {None, *range(19)} - {4, 5, 6}
 
 
+def test_copies_and_passages_go_whatever_the_ids(spark):
+    rng = random.Random(9)
+    a, b, c, d, passage = (sentence(rng, 60) for _ in range(5))
+    rows = [(1, a), (2, a), (2, b), (2, c), (None, b), (None, d), (None, d), (None, f"{c[:99]}{passage}"), (None, f"{passage}{a[:40]}")]
+    docs = spark.createDataFrame([(k, t, None, None, 0) for k, t in rows], SCHEMA).coalesce(1)
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    want = [(1, a), (2, b), (2, c), (None, d), *rows[-2:]]
+    assert sorted((r.doc_id or 9, r.text) for r in left.collect()) == sorted((k or 9, t) for k, t in want)
+    cut = corpus_pipeline.cut_repeated_passages(spark, left, "")
+    want[-2:] = [(None, passage), (None, a[:40])]
+    assert sorted((r.doc_id or 9, r.text) for r in cut.collect()) == sorted((k or 9, t) for k, t in want)
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, empty):
     for rows in (docs, empty):
         left = rows
