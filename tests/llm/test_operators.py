@@ -168,6 +168,16 @@ def test_personal_data():
     assert personaldata.masked("x a@b.c y", personaldata.rule_spans("x a@b.c y")) == "x <email> y"
 
 
+def test_personal_data_is_learnt_beside_long_tables():
+    # All numbers are made up for the test.
+    rng = random.Random(1)
+    table = " row ".join(f"{rng.randint(1000, 9999)} {rng.randint(100, 999)}" for _ in range(2000))
+    calls = [f"word +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)} word" for _ in range(150)]
+    text = "tel +1 (269) 555-3296 4524132264652876 end"
+    both = personaldata.all_spans(text, personaldata.learn_spans([table, *calls]))[1]
+    assert "+1 (269) 555-3296" in [text[a:b] for a, b in both["phone"]]
+
+
 def test_fingerprints(spark, docs):
     rows = simhash.fingerprints(docs.select("doc_id", "text"), {"text": "fingerprint"}).collect()
     prints = {r.doc_id: r.fingerprint for r in rows}

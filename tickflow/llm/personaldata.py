@@ -11,6 +11,9 @@ and so also finds numbers written without it.
 from __future__ import annotations
 
 import re
+import zlib
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +36,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: About so many texts, and at most so many stretches of them, are learnt from.
 LEARN_TEXTS, LEARN_STRETCHES = 1500, 600
+#: Most stretches of each kind, and without any, that one text offers to learn from.
+TEXT_STRETCHES = 8
 #: Most atoms (runs of digits or letters, single other signs) in a span.
 SPAN_ATOMS = 14
 #: Log odds against no span at all that an added span needs.
@@ -169,26 +174,70 @@ def _log_sums(lattice: Lattice, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return before, after
 
 
+@dataclass
+class Shown:
+    """A stretch of a text, the text's rule spans, and the kinds of those that the stretch meets."""
+
+    order: int
+    text: str
+    low: int
+    high: int
+    found: dict[str, list[Span]]
+    kinds: list[str]
+
+
+def _some_of_each(shown: list[Shown], n: int) -> tuple[list[Shown], list[Shown]]:
+    """The first ``n`` stretches of each kind and the first ``n`` without any, in their hashed order; and the rest."""
+    counts, chosen, rest = Counter(), [], []
+    for stretch in sorted(shown, key=lambda s: s.order):
+        kinds = stretch.kinds or ["none"]
+        if any(counts[kind] < n for kind in kinds):
+            counts.update(kinds)
+            chosen.append(stretch)
+        else:
+            rest.append(stretch)
+    return chosen, rest
+
+
+def choose_stretches(texts: list[str]) -> list[Shown]:
+    """At most ``LEARN_STRETCHES`` stretches by a hash, over all texts.
+
+    A text gives ``TEXT_STRETCHES`` of each kind at most, so that a long
+    table of numbers does not crowd out the others, and every kind has a
+    share of its own.
+    """
+    offered = []
+    for text in texts:
+        found, seed, own = rule_spans(text), zlib.crc32(text.encode()), []
+        ends = {kind: [high for _, high in spans] for kind, spans in found.items()}
+        for shown in (text, text.replace("+", " ")) if "+" in text else (text,):
+            for low, high in stretches(shown):
+                if sum(1 for _ in _ATOM.finditer(shown, low, high)) >= 199:
+                    continue
+                after = {kind: bisect_right(ends[kind], low) for kind in KINDS}
+                kinds = [kind for kind, k in after.items() if k < len(ends[kind]) and found[kind][k][0] < high]
+                own.append(Shown(zlib.crc32(f"{low} {shown[low:high]}".encode(), seed), shown, low, high, found, kinds))
+        offered += _some_of_each(own, TEXT_STRETCHES)[0]
+    chosen, rest = _some_of_each(offered, LEARN_STRETCHES // (len(KINDS) + 2))
+    return (chosen + rest)[:LEARN_STRETCHES]
+
+
 def learn_spans(texts: list[str], rounds: int = 40) -> np.ndarray | None:
     """Weights (features x kinds) that make the rules' spans likely, by gradient steps on the log-likelihood."""
     examples = []
-    for text in texts:
-        found = rule_spans(text)
-        for shown in (text, text.replace("+", " ")) if "+" in text else (text,):
-            for stretch in stretches(shown):
-                lattice = Lattice.of(shown, *stretch)
-                target = np.zeros((len(lattice.begins), len(KINDS)))
-                place = {(lattice.edges[i], lattice.edges[j]): k for k, (i, j) in enumerate(zip(lattice.begins, lattice.ends))}
-                for kind, spans in enumerate(found.values()):
-                    for low, high in spans:
-                        k = place.get((low + (shown[low] == " "), high))
-                        if k is not None:
-                            target[k, kind] = 1
-                if len(target) and len(lattice.edges) < 200:
-                    examples.append((lattice, target))
+    for stretch in choose_stretches(texts):
+        lattice = Lattice.of(stretch.text, stretch.low, stretch.high)
+        target = np.zeros((len(lattice.begins), len(KINDS)))
+        place = {(lattice.edges[i], lattice.edges[j]): k for k, (i, j) in enumerate(zip(lattice.begins, lattice.ends))}
+        for kind in stretch.kinds:
+            for low, high in stretch.found[kind]:
+                k = place.get((low + (stretch.text[low] == " "), high))
+                if k is not None:
+                    target[k, KINDS.index(kind)] = 1
+        if len(target):
+            examples.append((lattice, target))
     if not any(target.any() for _, target in examples):
         return None
-    examples = examples[:LEARN_STRETCHES]
     weights = np.zeros((N_FEATURES, len(KINDS)))
     weights[0] = -4
     squares = np.full_like(weights, 1e-6)
