@@ -1,6 +1,10 @@
 """Each stage reads the topic that the one before it wrote."""
 
+from tickflow.operators import gauges as G
 from tickflow.plans import ingest, state, topics
+from tickflow.sources.tables import read_table
+from tickflow.sources.topics import broker_records, keyed_records, topic_source
+from tickflow.streaming import jobs
 
 
 def test_responses_to_pair_state_through_written_topics(spark, tiny_dir, tmp_path):
@@ -19,3 +23,41 @@ def test_encoded_records_name_their_source(spark, tiny_dir):
     assert sorted(r.seq for r in raw.collect()) == sorted(r.seq for r in ticks.collect())
     typed = topics.typed_topic_encode(spark, tiny_dir).select("partition", "offset")
     assert sorted(typed.collect()) == sorted(topics.normalize_raw_ticks(spark, tiny_dir).select("partition", "offset").collect())
+
+
+def _gauges(rows):
+    return sorted(map(str, rows.select("metric", "pair", "application", "description", "value").collect()))
+
+
+def test_three_streams_give_the_batch_gauges_however_they_are_cut_and_stopped(spark, tiny_dir, tmp_path):
+    responses = read_table(spark, tiny_dir, "ticker_responses")
+    settings = read_table(spark, tiny_dir, "watch_settings")
+    want = _gauges(G.pair_gauges(ingest.responses_to_pair_state(spark, tiny_dir)))
+    cuts = [0, *map(int, responses.approxQuantile("seq", [0.2, 0.3, 0.7], 0)), 1 << 62]
+    raw, typed = ({"path": f"{tmp_path}/{name}"} for name in ("raw", "typed"))
+    now = {"availableNow": True}
+    for k, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        # Each part repeats some responses of the one before it.
+        part = responses.filter(f"seq >= {low} - 40 and seq < {high}")
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/landed")
+        if k == 1:  # only the first stage runs, and the others catch up later
+            jobs.start_ingest(spark, f"{tmp_path}/landed", settings, f"{tmp_path}/out/ingest", 1, now, raw)
+        elif k == 2:
+            jobs.start_ingest(spark, f"{tmp_path}/landed", settings, f"{tmp_path}/out/ingest", 1, now, raw)
+            jobs.start_normalize(spark, topic_source(raw), f"{tmp_path}/out/typing", now, typed, keyed=True)
+        else:
+            jobs.start_responses_to_gauges(
+                spark, f"{tmp_path}/landed", settings, f"{tmp_path}/out", trigger=now, raw_target=raw, typed_target=typed
+            )
+    assert _gauges(jobs.current_table(spark, f"{tmp_path}/out/gauges")) == want != []
+    audit = spark.read.parquet(f"{tmp_path}/out/ingest/audit")
+    assert audit.count() == audit.select("seq").distinct().count() == ingest.ingest_audit(spark, tiny_dir).count()
+
+
+def test_a_broker_gets_each_partition_in_order_with_the_same_headers_again(spark):
+    rows = spark.createDataFrame([("A", "v", k) for k in (3, 1, 2)] + [("B", "v", 4)], "pair string, value string, seq bigint")
+    records = keyed_records(rows, "pair", "value", ["seq"], "ticks.raw", 12)
+    first, again = (broker_records(records, ["seq"], 7).collect() for _ in range(2))
+    sent = [bytes(r.headers[0].value).decode() for r in first if bytes(r.key) == b"A"]
+    assert sent == ["7/1", "7/2", "7/3"] and sorted(map(str, first)) == sorted(map(str, again))
+    assert topic_source({"kafka": {"kafka.bootstrap.servers": "x"}, "topic": "t"})["kafka"]["subscribe"] == "t"

@@ -94,3 +94,22 @@ def test_broadcast_only_under_the_row_limit(spark, responses):
     plan = responses.join(hinted, responses["requested_pair"] == hinted["pair"], "left_semi")
     assert "broadcast" not in plan._jdf.queryExecution().analyzed().toString().lower()
     assert plan.count() == 0
+
+
+def test_fields_that_do_not_count_and_numbers_as_written(spark):
+    # Made-up bodies: a pair of another kind, keys inside other values, repeated keys, integers beyond 64 bits.
+    bodies = {
+        1: '{"pair":true,"price":"1"}',
+        2: '{"x":{"price":1.50},"price":1.5}',
+        3: '{"price":1.5,"x":[{"price":1.50,"s":"}\\\\"]"}]}',
+        4: '{"price":1.50,"note":"\\\\"price\\\\": 1.500","price":15e-1}',
+        5: '{"trade_id":12345678901234567890}',
+        6: '{"trade_id":"12345678901234567890"}',
+        7: '{"a":{"b":{"c":{"d":{"e":{"price":2.0}}}}},"price":2.00}',
+    }
+    frame = spark.createDataFrame([(k, at(k), "A-EUR", 200, v.replace("\\\\", "\\")) for k, v in bodies.items()], TICKER_RESPONSES)
+    got = {r.seq: (r.outcome, r.price) for r in I.with_outcome(frame).collect()}
+    assert got == {
+        1: ("sent", "1"), 2: ("sent", "1.5"), 3: ("sent", "1.5"), 4: ("sent", "15e-1"),
+        5: ("failed", None), 6: ("failed", None), 7: ("sent", "2.00"),
+    }

@@ -17,6 +17,8 @@ generated code stays small.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,21 @@ _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def _container(depth: int) -> str:
+    """A pattern of a JSON object or array with at most ``depth`` levels of others inside it."""
+    inner = f"|{_container(depth - 1)}" if depth else ""
+    return r'[\[{](?:[^\[\]{}"]++|' + _STRING + inner + r")*+[\]}]"
+
+
+#: A string, which is kept, or a container, which is not.
+_STRING_OR_CONTAINER = f"(?s)({_STRING})|{_container(3)}"
+
 OBJ = "_obj"
 _MARK = "end of text"
+_FIELDS = "_own_fields"
 
 
 def parse_object(text: Column) -> Column:
@@ -74,10 +89,11 @@ def is_scalar(name: str) -> Column:
 
 
 def is_integer(name: str) -> Column:
-    """True when the field is absent, null, an integer or a string holding an integer."""
+    """True when the field is absent, null, or a 64-bit integer, written as a number or as text."""
     t = type_col(name)
     text = value_col(name).cast("string")
-    return t.isNull() | (t == "VOID") | t.rlike(_INTEGER_TYPE) | ((t == "STRING") & text.rlike(_INTEGER_TEXT))
+    fits = text.rlike(_INTEGER_TEXT) & text.try_cast("bigint").isNotNull()
+    return t.isNull() | (t == "VOID") | t.rlike(_INTEGER_TYPE) | ((t == "STRING") & fits)
 
 
 def with_number_literals(df: DataFrame, raw: Column, names: list[str]) -> DataFrame:
@@ -85,17 +101,15 @@ def with_number_literals(df: DataFrame, raw: Column, names: list[str]) -> DataFr
 
     Computed in its own projection and only for numeric fields, so the
     search of the raw text runs once per numeric field and never for
-    strings.  Requires the columns of ``with_fields``.
+    strings.  What lies inside other objects and arrays is left out of the search (up to
+    eight levels of them), and of a repeated key the last counts.
+    Requires the columns of ``with_fields``.
     """
-    return df.withColumns(
-        {
-            f"_l_{n}": F.when(
-                type_col(n).rlike(_NUMERIC_TYPE),
-                F.regexp_extract(raw, r'"' + n + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1),
-            )
-            for n in names
-        }
-    )
+    numeric = {n: type_col(n).rlike(_NUMERIC_TYPE) for n in names}
+    fields = F.regexp_replace(F.regexp_replace(raw, r"^\s*\{|\}\s*$", ""), _STRING_OR_CONTAINER, "$1")
+    fields = F.when(reduce(Column.__or__, numeric.values()), F.regexp_replace(fields, _STRING_OR_CONTAINER, "$1"))
+    found = {n: F.regexp_extract(_FIELDS, rf'(?s)^.*"{n}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1) for n in names}
+    return df.withColumn(_FIELDS, fields).withColumns({f"_l_{n}": F.when(numeric[n], found[n]) for n in names}).drop(_FIELDS)
 
 
 def drop_literals(df: DataFrame, names: list[str]) -> DataFrame:

@@ -48,6 +48,34 @@ def gauge_samples(marks: DataFrame) -> DataFrame:
     )
 
 
+def daily_rollup(spans: DataFrame, period_seconds: int) -> DataFrame:
+    """Samples of each gauge and UTC day in one row: their number, low, high, mean and last value.
+
+    ``spans`` are stretches of marks with one state, as ``state_spans`` gives them.
+    A stretch is split at midnight and counts once for each of its marks, so the
+    samples themselves are never made.  NaN counts as a sample and as the last
+    value, but not for the others.  A day must be a whole number of periods.
+    """
+    marks = 86_400 // period_seconds
+    day_of = lambda mark: F.floor(mark / F.lit(marks)).cast("bigint")
+    days = spans.withColumn("_day", F.explode(F.sequence(day_of(F.col("first_mark")), day_of(F.col("last_mark")))))
+    first = F.greatest("first_mark", F.col("_day") * marks)
+    last = F.least("last_mark", F.col("_day") * marks + marks - 1)
+    weighted = days.withColumns({"_last": last, "_marks": last - first + 1})
+    value, real = F.col("value"), ~F.isnan("value")
+    # A power of two as the unit keeps the products exact and the sum of large values finite.
+    weight = F.col("_marks") / F.lit(4096.0)
+    rolled = unpivot_gauges(weighted, ["pair", "_day", "_last", "_marks"]).groupBy("metric", "pair", "_day").agg(
+        F.sum("_marks").alias("samples"),
+        F.min(F.when(real, value)).alias("low"),
+        F.max(F.when(real, value)).alias("high"),
+        (F.sum(F.when(real, value * weight)) / F.sum(F.when(real, weight))).alias("mean"),
+        F.max_by("value", "_last").alias("last"),
+    )
+    day = F.date_from_unix_date(F.col("_day").cast("int")).alias("day")
+    return rolled.select("metric", "pair", day, "samples", "low", "high", "mean", "last")
+
+
 def _label_value(text: Column) -> Column:
     escaped = F.regexp_replace(text, r"\\", r"\\\\")
     escaped = F.regexp_replace(escaped, '"', '\\\\"')

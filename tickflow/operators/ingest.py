@@ -80,13 +80,14 @@ def _status_ok(status: Column) -> Column:
 def with_decoded_body(responses: DataFrame) -> DataFrame:
     """Add ``decodable`` and the raw tick fields decoded from ``body``.
 
-    ``body_pair`` is the body's own pair text, ``trade_id`` a BIGINT (integer
+    ``body_pair`` is the body's own pair text (null for a value of another
+    kind, which makes no body undecodable), ``trade_id`` a BIGINT (integer
     text accepted), and the seven text fields keep a JSON number's literal.
     """
     names = [BODY_PAIR, TRADE_ID, *RAW_TICK_TEXT]
     staged = J.with_fields(responses, F.col("body"), names)
     ok = F.col(J.OBJ).isNotNull() & J.is_integer(TRADE_ID)
-    for name in [BODY_PAIR, *RAW_TICK_TEXT]:
+    for name in RAW_TICK_TEXT:
         ok = ok & J.is_scalar(name)
     text_names = [BODY_PAIR, *RAW_TICK_TEXT]
     staged = J.with_number_literals(staged.withColumn("decodable", ok), F.col("body"), text_names)

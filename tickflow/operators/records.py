@@ -56,16 +56,16 @@ def decode_raw_records(records: DataFrame) -> DataFrame:
     return settle(out.drop("_text"))
 
 
-def raw_record_values(records: DataFrame) -> DataFrame:
+def raw_record_values(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Raw topic records checked and parsed without keeping the field texts.
 
     Gives ``decoded``, ``pair``, ``trade_id``, ``<measure>_value`` doubles
     and ``time_value``, the same values that parsing the texts of
     ``decode_raw_records`` gives: a JSON number converts exactly as its
     literal parses, and a time written as a number is never an ISO instant.
-    Only partition, offset and timestamp of the record are kept.
+    Only the columns ``keep`` of the record are kept.
     """
-    narrow = records.select("partition", "offset", "timestamp", "value")
+    narrow = records.select(*keep, "value")
     staged = J.with_fields(narrow, F.col("value").cast("string"), RAW_FIELDS)
     staged = staged.withColumn("decoded", _raw_decodable())
     ok = F.col("decoded")

@@ -139,24 +139,24 @@ def state_history(
     )
 
 
-def state_marks(
+def state_spans(
     updates: DataFrame,
     ts_col: str,
     start: Column,
     end: Column,
     period_seconds: int,
 ) -> DataFrame:
-    """The state of every pair at each mark of a fixed grid, carried across silence.
+    """Stretches of marks of a fixed grid over which a pair's state stays the same.
 
     Marks are the instants in [start, end] that are whole multiples of the
     period since the epoch; a tick counts for a mark when its ``ts_col`` is
-    at most the mark.  Returns ``sample_time`` plus the state columns, one
-    row per mark and registered pair.
+    at most the mark.  Returns ``first_mark`` and ``last_mark``, counted in
+    periods since the epoch, plus the state columns of registered pairs.
 
     Ticks are summarised per (pair, mark interval); ticks before the first
     mark collapse into it.  The summaries (at most one per pair and mark)
-    are carried forward, and each summary row expands to the marks it
-    covers up to the pair's next active interval.
+    are carried forward, and each one covers the marks up to the pair's next
+    active interval.
     """
     period_us = period_seconds * 1_000_000
     first_mark = F.ceil(F.unix_micros(start) / F.lit(period_us)).cast("bigint")
@@ -175,10 +175,24 @@ def state_marks(
         F.max("registered").over(upto).alias("registered"),
         F.lead("_mark").over(nxt).alias("_next"),
     ).filter(F.col("registered") & (F.col("_mark") <= last_mark))
-    marks = carried.withColumn(
-        "_at",
-        F.explode(F.sequence(F.col("_mark"), F.coalesce(F.col("_next") - 1, last_mark))),
-    )
+    until = F.least(F.coalesce(F.col("_next") - 1, last_mark), last_mark)
+    return carried.select(F.col("_mark").alias("first_mark"), until.alias("last_mark"), *STATE_COLUMNS)
+
+
+def state_marks(
+    updates: DataFrame,
+    ts_col: str,
+    start: Column,
+    end: Column,
+    period_seconds: int,
+) -> DataFrame:
+    """The state of every pair at each mark of a fixed grid, carried across silence.
+
+    Returns ``sample_time`` plus the state columns, one row per mark of
+    ``state_spans`` and registered pair.
+    """
+    spans = state_spans(updates, ts_col, start, end, period_seconds)
+    marks = spans.withColumn("_at", F.explode(F.sequence("first_mark", "last_mark")))
     return marks.select(
         F.timestamp_seconds(F.col("_at") * F.lit(period_seconds)).alias("sample_time"),
         *STATE_COLUMNS,

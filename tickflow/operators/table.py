@@ -156,6 +156,19 @@ def delete_requested(store: DataFrame, requests: DataFrame) -> DataFrame:
     return store.join(requested_ids(requests, "delete"), "id", "left_anti")
 
 
+def without_copies(store: DataFrame) -> DataFrame:
+    """One row of those that agree in every column but ``id``, the one with the least id.
+
+    Null equals null and NaN equals NaN.  Grouping makes -0.0 a 0.0, so
+    doubles come from the chosen row.  The aggregate has map-side partials, so
+    a row that was stored very often is no burden to any task.
+    """
+    others = [c for c in store.columns if c != "id"]
+    doubles = [name for name, kind in store.dtypes if kind == "double"]
+    chosen = store.groupBy(*others).agg(F.min("id").alias("id"), *[F.min_by(c, "id").alias(f"_own_{c}") for c in doubles])
+    return chosen.select([F.col(f"_own_{c}" if c in doubles else c).alias(c) for c in store.columns])
+
+
 def replayed_batches(store: DataFrame) -> DataFrame:
     """Per seq stored more than once: copies, id range and whether the copies agree."""
     # The JSON text of the fields writes null as null and NaN as "NaN", so

@@ -10,7 +10,7 @@ from tickflow.operators import gauges as G
 from tickflow.operators import quality as Q
 from tickflow.operators import records as R
 from tickflow.operators import state as S
-from tickflow.operators.ordering import RECORD_ORDER, record_key
+from tickflow.operators.ordering import RECORD_ORDER, record_key, with_global_rank
 from tickflow.operators.segments import fit_chunk_seconds
 from tickflow.plans.topics import accepted_ticks, strict_values, typed_records
 from tickflow.session import materialize, new_output_path
@@ -148,6 +148,28 @@ def gauge_samples(
     return G.gauge_samples(marks)
 
 
+def gauge_daily_rollup(spark: SparkSession, tables_dir: str, period_seconds: int = 30) -> DataFrame:
+    """Low, high, mean and last value of every gauge per UTC day, over the whole history of samples.
+
+    The samples are those of ``gauge_samples`` from the first record to the last.
+    """
+    records = typed_records(spark, tables_dir)
+    start, end = records.agg(F.min("timestamp"), F.max("timestamp")).first()
+    bounds = [F.lit(t).cast("timestamp") for t in (start, end)]
+    return G.daily_rollup(S.state_spans(typed_updates(records), "timestamp", *bounds, period_seconds), period_seconds)
+
+
+def exposition_at(
+    spark: SparkSession, tables_dir: str, at: str = "2024-06-10T00:00:00Z", target: str | None = None
+) -> DataFrame:
+    """The exposition text of all gauges as a scrape at instant ``at`` would have read it, line by line."""
+    gauges = materialize(G.pair_gauges(pair_state_as_of(spark, tables_dir, at)))
+    order = ["metric", "line_order", "pair"]
+    lines = materialize(with_global_rank(G.exposition_lines(gauges), order, "line_no"))
+    lines.orderBy("line_no").select("line").write.text(target or new_output_path(spark, "exposition_at"))
+    return lines.select("line_no", "metric", "kind", "pair", "value", "line")
+
+
 def stale_pairs(
     spark: SparkSession, tables_dir: str, as_of: str | None = None, silence_seconds: float = 300.0
 ) -> DataFrame:

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickflow.functions.times import instant
+from tickflow.operators import normalize as N
+from tickflow.operators import records as R
 from tickflow.operators import table as TB
 from tickflow.operators.ordering import RECORD_ORDER
-from tickflow.plans.topics import accepted_ticks, raw_records
-from tickflow.session import new_output_path
+from tickflow.plans.topics import RECORD_COLUMNS, raw_records
+from tickflow.schemas import TICK_STORE
+from tickflow.session import batch_names, materialize, new_output_path, path_exists
 from tickflow.sources import ticktable as TT
 from tickflow.sources.tables import read_table
 
@@ -22,6 +27,18 @@ def copy_store(spark: SparkSession, tables_dir: str, table_path: str) -> None:
     TT.write_batch(store(spark, tables_dir), table_path, "initial")
 
 
+def _numbered(ticks: DataFrame, table_path: str, batch_id: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed ticks as store rows with new ids that increase with arrival."""
+    floor = TT.max_id_outside(ticks.sparkSession, table_path, batch_id)
+    return ticks.orderBy(*RECORD_ORDER).select(
+        (F.lit(floor + 1) + F.monotonically_increasing_id()).alias("id"),
+        F.col("offset").alias("seq"),
+        F.col("timestamp").alias("arrived_at"),
+        *TB.ENTITY_FIELDS,
+        *keep,
+    )
+
+
 def archive(ticks: DataFrame, table_path: str, batch_id: str) -> DataFrame:
     """Append accepted typed ticks to the tick table as one idempotent batch.
 
@@ -32,30 +49,87 @@ def archive(ticks: DataFrame, table_path: str, batch_id: str) -> DataFrame:
     rows of this batch as stored.
     """
     spark = ticks.sparkSession
-    if TT.batch_written(spark, table_path, batch_id):
-        return TT.select_store(TT.read_store(spark, table_path).filter(F.col("batch") == batch_id))
-    floor = TT.max_id_outside(spark, table_path, batch_id)
-    rows = ticks.orderBy(*RECORD_ORDER).select(
-        (F.lit(floor + 1) + F.monotonically_increasing_id()).alias("id"),
-        F.col("offset").alias("seq"),
-        F.col("timestamp").alias("arrived_at"),
-        *TB.ENTITY_FIELDS,
-    )
-    TT.write_batch(rows, table_path, batch_id)
-    return TT.select_store(TT.read_store(spark, table_path).filter(F.col("batch") == batch_id))
+    if not TT.batch_written(spark, table_path, batch_id):
+        TT.write_batch(_numbered(ticks, table_path, batch_id), table_path, batch_id)
+    return TT.select_store(TT.read_batch(spark, table_path, batch_id))
+
+
+def load_records(records: DataFrame, table_path: str) -> str | None:
+    """Append the accepted ticks of those raw topic records that no earlier load took in.
+
+    Records may come in any order, repeatedly and from captures that overlap.
+    Rejected records count as taken in and are kept beside the batch with their reason.
+    Rows carry the ``topic`` and ``partition`` of their record, whose offset is ``seq``.  A load
+    that stopped midway left nothing behind and can run again.  Returns the name of the
+    new batch, or None when there was nothing new.
+    """
+    spark = records.sparkSession
+    fresh = materialize(TT.unseen_records(R.distinct_records(records), table_path))
+    if fresh.isEmpty():
+        return None
+    loads = [name for name in batch_names(spark, table_path) if name.startswith("load-")]
+    name = f"load-{len(loads) + 1:09d}"
+    columns = ("topic", *RECORD_COLUMNS)
+    checked = materialize(N.check_values(R.raw_record_values(fresh, columns)))
+    beside = {"ledger": TT.ledger_of(fresh), "rejects": N.rejected_ticks(checked, columns)}
+    rows = _numbered(N.typed_ticks(checked, columns), table_path, name, ("topic", "partition"))
+    TT.write_batch(rows, table_path, name, beside)
+    return name
+
+
+def _loaded(spark: SparkSession, table_path: str) -> DataFrame:
+    """Every row that loads have appended."""
+    schema = StructType([*TICK_STORE.fields]).add("topic", "string").add("partition", "integer").add("batch", "string")
+    loads = f"{table_path}/batch=load-*"
+    if not path_exists(spark, loads):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table_path).parquet(loads)
 
 
 def archive_typed_ticks(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Store every accepted typed tick of the raw topic in a copy of the tick table.
 
-    The batch id comes from the input's offset ranges, so running the job
-    again on the same input rewrites the same batch and appends nothing.
+    Returns all rows appended so far.  Running the job again appends only what
+    records the table has not taken in yet.
+    """
+    path = table_path or new_output_path(spark, "tick_table")
+    if not TT.exists(spark, path):
+        copy_store(spark, tables_dir, path)
+    load_records(raw_records(spark, tables_dir), path)
+    return TT.select_store(_loaded(spark, path))
+
+
+def backfill_tick_archive(
+    spark: SparkSession, tables_dir: str, cut: str = "2024-06-14T00:00:00Z", table_path: str | None = None
+) -> DataFrame:
+    """Fill the tick table from the raw records since ``cut``, then from a capture of the whole topic.
+
+    The second capture repeats the first and adds older records.  Returns the
+    appended rows with their record and the load that took it in, 1 or 2.
+    """
+    path = table_path or new_output_path(spark, "tick_table")
+    if not TT.exists(spark, path):
+        copy_store(spark, tables_dir, path)
+    records = raw_records(spark, tables_dir)
+    first = load_records(records.filter(F.col("timestamp") >= instant(cut)), path)
+    load_records(records, path)
+    load = F.when(F.col("batch") == F.lit(first), 1).otherwise(2).alias("load")
+    measures = ["price", "size", "bid", "ask", "volume", "rfq_volume"]
+    return _loaded(spark, path).select(
+        "topic", "partition", F.col("seq").alias("offset"), load, "id", "pair", "trade_id", *measures, "time"
+    )
+
+
+def compact_tick_table(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Rewrite the tick table with few files per day and without the copies of replayed batches.
+
+    Works on the table at ``table_path``, by default a new copy of the landed one.
     """
     path = table_path or new_output_path(spark, "tick_table")
     if not TT.exists(spark, path):
         copy_store(spark, tables_dir, path)
-    batch_id = TT.records_fingerprint(raw_records(spark, tables_dir))
-    return archive(accepted_ticks(spark, tables_dir), path, batch_id)
+    TT.compact(spark, path)
+    return TT.select_store(TT.read_store(spark, path))
 
 
 def evolve(batch: DataFrame, table_path: str, batch_id: str) -> DataFrame:

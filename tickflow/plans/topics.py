@@ -82,7 +82,7 @@ def normalize(
         N.rejected_ticks(checked, RECORD_COLUMNS).write.mode("errorifexists").parquet(paths["rejects"])
     finally:
         checked.unpersist()
-    typed = _with_source_order(spark.read.parquet(paths["typed"]))
+    typed = with_source_order(spark.read.parquet(paths["typed"]))
     records = keyed_records(
         typed_values(typed), "pair", "value", RECORD_ORDER_SOURCE, TYPED_TOPIC, TYPED_TOPIC_PARTITIONS
     )
@@ -94,7 +94,7 @@ def normalize(
 RECORD_ORDER_SOURCE = ["source_timestamp", "source_partition", "source_offset"]
 
 
-def _with_source_order(df: DataFrame) -> DataFrame:
+def with_source_order(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
             "source_timestamp": F.col("timestamp"),

@@ -71,13 +71,17 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
+def write_once(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, beside: dict[str, DataFrame] | None = None
+) -> bool:
     """Write ``df`` as the folder ``path`` unless it is there; return whether it was written.
 
     The rows are written aside, in a new hidden folder, and renamed when they
     are complete, so ``path`` exists exactly when all of it does.  What a
     stopped job leaves behind is never read.  The file system must rename a
-    folder in one step, as HDFS and local disks do.
+    folder in one step, as HDFS and local disks do.  The frames ``beside`` go to
+    folders inside it named ``_<name>``, which readers of ``path`` skip, and so
+    appear in the same step.
     """
     spark = df.sparkSession
     if path_exists(spark, path):
@@ -85,6 +89,8 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     parent, _, _ = path.rpartition("/")
     aside = f"{parent}/_unfinished/{uuid.uuid4().hex}"
     df.write.partitionBy(*(partition_by or [])).parquet(aside)
+    for name, rows in (beside or {}).items():
+        rows.write.parquet(f"{aside}/_{name}")
     jvm = spark.sparkContext._jvm
     source, target = jvm.org.apache.hadoop.fs.Path(aside), jvm.org.apache.hadoop.fs.Path(path)
     fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -93,12 +99,17 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return True
 
 
-def last_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    """The greatest N of the folders ``batch=N`` under ``path``, below ``before`` if given."""
+def batch_names(spark: SparkSession, path: str) -> list[str]:
+    """What follows ``batch=`` in the names of the folders under ``path``."""
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    numbers = [int(f.getPath().getName().partition("=")[2]) for f in found]
+    return [f.getPath().getName().partition("=")[2] for f in found]
+
+
+def last_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The greatest N of the folders ``batch=N`` under ``path``, below ``before`` if given."""
+    numbers = map(int, batch_names(spark, path))
     return max((n for n in numbers if before is None or n < before), default=None)
 
 

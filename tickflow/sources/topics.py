@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from tickflow.operators.ordering import with_global_rank
 from tickflow.schemas import TOPIC_RECORDS
+from tickflow.session import path_exists, write_once
+
+#: Topic offsets set aside for each batch of a stream, so that later batches have greater ones.
+BATCH_OFFSETS = 1 << 36
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -69,6 +73,40 @@ def numbered_records(records: DataFrame, order: list[str], first_offset: int = 0
     )
 
 
+def append_batch(records: DataFrame, order: list[str], target: dict, batch_id: int) -> None:
+    """Add the records of one micro-batch of a stream to a topic, in ``order`` within each topic partition.
+
+    In files, the batch appears when it is complete and is never written twice, so a
+    replayed batch changes nothing for readers.  A broker may receive a
+    replayed batch again; each record then carries the same header ``origin``,
+    its batch and the values of ``order``, by which readers can tell.
+    """
+    if "kafka" in target:
+        broker_records(records, order, batch_id).write.format("kafka").options(**target["kafka"]).save()
+        return
+    path = f"{target['path']}/batch={batch_id}"
+    if not path_exists(records.sparkSession, path):
+        write_once(numbered_records(records, order, batch_id * BATCH_OFFSETS), path)
+
+
+def broker_records(records: DataFrame, order: list[str], batch_id: int) -> DataFrame:
+    """Records as a broker takes them: one task sends each topic partition, in ``order``."""
+    origin = F.concat_ws("/", F.lit(batch_id), *[F.col(c).cast("string") for c in order])
+    header = F.struct(F.lit("origin").alias("key"), origin.cast("binary").alias("value"))
+    routed = records.repartition("partition").sortWithinPartitions("partition", *order)
+    return routed.select("key", "value", "topic", "partition", F.array(header).alias("headers"))
+
+
+def topic_source(target: dict) -> dict:
+    """The source for ``stream_records`` that reads what ``append_batch`` writes to ``target``.
+
+    A broker's source options are the target's, with the topic to subscribe to as ``topic``.
+    """
+    if "kafka" in target:
+        return {"kafka": {"subscribe": target["topic"], **target["kafka"]}}
+    return {**target, "path": f"{target['path']}/batch=*"}
+
+
 def write_records(records: DataFrame, order: list[str], target: dict) -> None:
     """Write records so that each topic partition receives its rows in order.
 
