@@ -287,3 +287,51 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, empty):
         if rows is docs:
             kept = {r.doc_id for r in left.collect()}
             assert {0, 7, *range(9, 16)} <= kept and not kept & {1, 2, 4, 5, 6, 8}
+
+
+def test_classes_of_a_large_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccardjoin, "SLICE_SETS", 8)
+    rng = random.Random(12)
+    base, texts = sentence(rng, 150).split(), []
+    for _ in range(90):
+        words = list(base)
+        for place in rng.sample(range(len(words)), rng.choice([0, 1, 2, 3, 8, 20])):
+            words[place] = f"w{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    label = list(range(len(sets)))
+    for _ in range(9):
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 90 * len(a | b):
+                    label[i] = label[j] = min(label[i], label[j])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in jaccardjoin.jaccard_classes(rows, 3, 90).collect()}
+    assert got == dict(enumerate(label)) and 10 < len(set(label)) < 80
+
+
+def plain_rules(text):
+    """The four patterns as they are written, with the checks of what they match."""
+    digits = lambda s: re.sub("[^0-9]", "", s)
+    luhn = lambda s: sum(int(c) if k % 2 == 0 else (2 * int(c)) % 10 + 2 * int(c) // 10 for k, c in enumerate(s[::-1])) % 10 == 0
+    rules = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda s: 13 <= len(digits(s)) <= 19 and luhn(digits(s))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15),
+    ]
+    return {k: [m.span() for m in re.finditer(p, text) if ok(m[0])] for k, (p, ok) in zip(personaldata.KINDS, rules)}
+
+
+def test_rules_match_the_plain_patterns_over_a_table(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/documents.parquet").select("text").collect()
+    rng = random.Random(13)
+    # Made-up strings of the signs that the patterns look at.
+    texts = [r.text or "" for r in rows] + ["".join(rng.choices("0012.5+-( )@a", k=60)) for _ in range(3000)]
+    assert all(personaldata.rule_spans(text) == plain_rules(text) for text in texts)
+
+
+def test_rules_on_very_long_runs_of_digits():
+    zeros, run = "0" * 5000 + "1.2.3.4", "7" * 1_000_000
+    assert personaldata.rule_spans(zeros)["ip"] == [(0, len(zeros))]
+    assert not any(personaldata.rule_spans(f"{run} {run}.1.2 +{run}").values())

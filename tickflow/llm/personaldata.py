@@ -30,7 +30,8 @@ Span = tuple[int, int]
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _NO_EMAIL = re.compile(r"[^A-Za-z0-9._%+@-]")
 _EMAIL_END = re.compile(r"[A-Za-z0-9._%+@-]*")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: A match can only begin where a run of digits does, so no other place is tried.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -70,9 +71,12 @@ def rule_spans(text: str) -> dict[str, list[Span]]:
     def digits(m: re.Match) -> str:
         return "".join(c for c in m[0] if "0" <= c <= "9")
 
+    def is_byte(part: str) -> bool:
+        return len(part := part.lstrip("0")) < 4 and int(part or 0) <= 255
+
     return {
         "email": list(_emails(text)),
-        "ip": [m.span() for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))],
+        "ip": [m.span() for m in _IP.finditer(text) if all(map(is_byte, m[0].split(".")))],
         "card": [m.span() for m in _CARD.finditer(text) if 13 <= len(d := digits(m)) <= 19 and passes_luhn(d)],
         "phone": [m.span() for m in _PHONE.finditer(text) if 9 <= len(digits(m)) <= 15],
     }
