@@ -2,12 +2,17 @@
 
 Two sets that reach the threshold share a shingle among the rarest few of
 each (the prefix).  Every prefix shingle held by several sets names the
-least of them as its root, and each set is sent once to each of its roots.
+least of them as its root.  Counts of hashed shingles are compared within each
+root, and sets whose counts allow a link form pools.  Each set is then sent whole to its one pool.
 There the sets are joined exactly with two savings that use relations
 between sets: index lists are cut into blocks by position, and a block
 whose entries stand too far back in their sets is skipped; and a set that is
 highly similar to one already answered takes over its answers, corrected by
 the few shingles in which the two differ.
+
+Only classes are wanted, so a pool with many sets is first joined in slices, twice
+and dealt differently each time.  That links nearly all that belongs
+together, and only sets outside the pool's largest class then meet all others.
 """
 
 from __future__ import annotations
@@ -256,9 +261,12 @@ def _groups(table: pa.Table) -> Iterator[np.ndarray]:
 
 
 def _possible_partners(bins: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets have another one in the group that their counts do not rule out."""
+    """For each set one of those that it is connected to by links which the counts do not rule out.
+
+    All sets that are connected get the same one.
+    """
     order = np.argsort(sizes, kind="stable")
-    sizes, found = sizes[order], np.zeros(len(sizes), bool)
+    sizes, label = sizes[order], np.arange(len(sizes))
     ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
     for width in {len(b) for b in bins}:
         rows = np.array([i for i, k in enumerate(order) if len(bins[k]) in (width, 2 * width)])
@@ -269,28 +277,86 @@ def _possible_partners(bins: list[np.ndarray], sizes: np.ndarray, percent: int)
             if own[i] and j > i + 1:
                 apart = np.abs(counts[i + 1 : j] - counts[i]).sum(1, np.int64)
                 near = apart * (100 + percent) <= (100 - percent) * (sizes[rows[i]] + sizes[rows[i + 1 : j]])
-                found[rows[i + 1 : j][near]] = True
-                found[rows[i]] |= near.any()
-    result = np.zeros(len(sizes), bool)
-    result[order] = found
+                joined = np.append(label[rows[i + 1 : j][near]], label[rows[i]])
+                if (joined != joined[-1]).any():
+                    label[np.isin(label, joined)] = joined.min()
+    result = np.empty(len(sizes), np.int64)
+    result[order] = order[label]
     return result
 
 
-def _with_partners(members: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
-    """The members that may be linked to another member of the same root."""
+def _pools(members: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
+    """Sets that may be linked to another member of the same root, with ``root``, the least set of their pool."""
 
-    def keep(table: pa.Table) -> pa.Table:
-        sizes = table["n_shingles"].to_numpy()
+    def connect(table: pa.Table) -> pa.Table:
+        ids, sizes = table["set_id"].to_numpy(), table["n_shingles"].to_numpy()
         bins = [np.frombuffer(b, np.uint8) for b in table["bins"].to_pylist()]
-        kept = [rows[_possible_partners([bins[k] for k in rows], sizes[rows], percent)] for rows in _groups(table)]
-        return table.select(["set_id", "root"]).take(np.concatenate([np.zeros(0, np.int64), *kept]))
+        pairs = [np.zeros((2, 0), np.int64)]
+        for rows in _groups(table):
+            pairs.append(ids[np.stack([rows, rows[_possible_partners([bins[k] for k in rows], sizes[rows], percent)]])])
+        a, b = np.concatenate(pairs, 1)
+        return pa.table({"a": a[a != b], "b": b[a != b]})
 
     dealt = _dealt(members, SLICE_COUNTS).join(counts, "set_id")
-    return dealt.groupBy("call").applyInArrow(keep, "set_id bigint, root bigint").distinct()
+    found = connected_components(dealt.groupBy("call").applyInArrow(connect, "a bigint, b bigint"))
+    least = found.select(F.col("component").alias("set_id"), F.col("component").alias("root")).distinct()
+    return found.select(F.col("node").alias("set_id"), F.col("component").alias("root")).unionByName(least)
+
+
+def _dealt_apart(members: DataFrame, deal: int) -> DataFrame:
+    """Deal the sets of each pool to slices of a bounded size that don't meet; ``deal`` chooses among many ways."""
+    slices = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / SLICE_SETS).alias("n_slices"))
+    return (
+        members.join(slices, "root")
+        .withColumn("slice", F.pmod(F.xxhash64("set_id", F.lit(deal)), F.col("n_slices")))
+        .select("set_id", "root", "slice", F.xxhash64("root", "slice").alias("group"))
+    )
+
+
+def _dealt_rest(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Deal the sets of each pool so that each one outside the pool's largest class meets all others.
+
+    ``classes`` gives the ``component`` of a ``node``; a set without one is its own class.
+    """
+    known = members.join(classes, members.set_id == classes.node, "left").select(
+        "set_id", "root", F.coalesce("component", "set_id").alias("class")
+    )
+    sizes = known.groupBy("root", "class").agg(F.count(F.lit(1)).alias("n"))
+    half = SLICE_SETS // 2
+    largest = sizes.groupBy("root").agg(F.max(F.struct("n", "class")).alias("most"), F.sum("n").alias("total"))
+    cuts = largest.select(
+        "root",
+        F.col("most.class").alias("main"),
+        F.ceil((F.col("total") - F.col("most.n")) / half).alias("rest"),
+        F.ceil(F.col("most.n") / half).alias("others"),
+    ).filter("rest > 0")
+    in_main = F.col("class") == F.col("main")
+    place = F.when(in_main, F.col("rest") + F.pmod(F.xxhash64("set_id"), F.col("others"))).otherwise(
+        F.pmod(F.xxhash64("set_id"), F.col("rest"))
+    )
+    meets = F.sequence(F.lit(0).cast("bigint"), F.col("rest") + F.when(in_main, 0).otherwise(F.col("others")) - 1)
+    return (
+        known.join(cuts, "root")
+        .withColumn("slice", place)
+        .withColumn("other", F.explode(meets))
+        .select("set_id", "root", "slice", F.xxhash64("root", F.least("slice", "other"), F.greatest("slice", "other")).alias("group"))
+    )
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all linked sets that share a root."""
+    """Links that connect all linked sets of each pool."""
+    sets = materialize(sets)
+    found = materialize(_links_in_groups(_dealt_apart(members, 0), sets, percent))
+    large = members.groupBy("root").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > SLICE_SETS).select("root")
+    large = materialize(members.join(large, "root", "left_semi"))
+    if large.isEmpty():
+        return found
+    found = materialize(found.unionByName(_links_in_groups(_dealt_apart(large, 1), sets, percent)))
+    return found.unionByName(_links_in_groups(_dealt_rest(large, connected_components(found)), sets, percent))
+
+
+def _links_in_groups(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all that is linked in each group, across slices where a group has two."""
 
     def join(table: pa.Table) -> pa.Table:
         ids, slices = table["set_id"].to_numpy(), table["slice"].to_numpy()
@@ -301,7 +367,9 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             links.append(ids[rows[np.array(pairs, np.int64).reshape(-1, 2)]])
         return pa.table(dict(zip("ab", np.concatenate(links).T)))
 
-    return _dealt(members, SLICE_SETS).join(sets, "set_id").groupBy("call").applyInArrow(join, "a bigint, b bigint")
+    calls = max(1, dealt.count() // CALL_SETS)
+    called = dealt.withColumn("call", F.pmod("group", F.lit(calls))).join(sets, "set_id")
+    return called.groupBy("call").applyInArrow(join, "a bigint, b bigint")
 
 
 def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -327,7 +395,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .select("token", "root")
     )
     sharing = materialize(postings.join(roots, "token").select("set_id", "root").distinct())
-    members = materialize(_with_partners(sharing, distinct.select("set_id", "n_shingles", "bins"), percent))
+    members = materialize(_pools(sharing, distinct.select("set_id", "n_shingles", "bins"), percent))
     nowhere = F.lit(-(2**63)).cast("bigint")
     wanted = (
         signed.join(members.select("set_id").distinct(), "set_id", "left_semi")
