@@ -123,3 +123,11 @@ def test_jdbc_round_trip_keeps_nan_and_nulls(spark, tiny_dir):
     original = plans.store(spark, tiny_dir)
     assert back.count() == original.count()
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_deep_pages_equal_shallow_ones(store, monkeypatch):
+    want = {(by, page): TB.sorted_page(store, by, False, page, 2).collect() for by in ("price", "time") for page in range(4)}
+    monkeypatch.setattr(TB, "DEEP_ROWS", 1)
+    for (by, page), rows in want.items():
+        got = TB.sorted_page(store, by, False, page, 2).orderBy("position").collect()
+        assert str(got) == str(sorted(rows, key=lambda r: r.position))

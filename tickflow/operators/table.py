@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.jsonfields import encode_object
 from tickflow.functions.times import iso_millis_text
+from tickflow.operators.ordering import with_global_rank
 
 ENTITY_FIELDS = ["pair", "trade_id", "price", "size", "bid", "ask", "volume", "rfq_volume", "time"]
+#: The last row of a page that is still found as a top-k.
+DEEP_ROWS = 1_000_000
 STORE_COLUMNS = ["id", "seq", "arrived_at", *ENTITY_FIELDS]
 EXPORT_KEYS = ["id", "pair", "ask", "bid", "volume", "trade_id", "price", "size", "time", "rfq_volume"]
 
@@ -75,9 +78,14 @@ def sorted_page(store: DataFrame, sort_by: str, ascending: bool, page: int, size
     Spark orders NaN above every number and strings by code point.  The
     page is a top-k: ``limit`` keeps only ``(page + 1) * size`` rows per
     task before the final merge, so nothing near the whole table is sorted
-    in one place.
+    in one place.  A page that ends beyond ``DEEP_ROWS`` rows is found by ranking the
+    whole table in ranges instead, so no task ever holds all rows before it.
     """
     order = [_sort_column(sort_by, ascending), F.col("id").asc()]
+    if (page + 1) * size > DEEP_ROWS:
+        ranked = with_global_rank(store, order, "position")
+        wanted = (F.col("position") > page * size) & (F.col("position") <= (page + 1) * size)
+        return ranked.filter(wanted).select("position", *STORE_COLUMNS)
     top = store.orderBy(*order).limit((page + 1) * size)
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return numbered.filter(F.col("position") > page * size).select("position", *STORE_COLUMNS)

@@ -118,7 +118,7 @@ def pair_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_gauges(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Exposition text of the current gauges, written as one ordered text output."""
     path = target or new_output_path(spark, "export_gauges")
-    lines = G.exposition_lines(pair_gauges(spark, tables_dir))
+    lines = G.exposition_lines(materialize(pair_gauges(spark, tables_dir)))
     lines.orderBy("metric", "line_order", "pair").select("line").write.mode("errorifexists").text(path)
     return lines.drop("line_order")
 
