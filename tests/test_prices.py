@@ -102,6 +102,36 @@ def test_daily_rollup_equals_that_of_all_samples(spark):
             assert have == expected or str(have) == str(expected) or math.isclose(have, expected, rel_tol=1e-9)
 
 
+def test_wide_spread_alerts_equal_those_read_off_all_samples(spark):
+    rng = random.Random(8)
+    # Made-up typed ticks: quotes that widen and narrow, with NaN, infinities and prices of zero.
+    rows = []
+    for k in range(400):
+        bid = rng.choice([100.0, 100.0, 99.0, 0.0, "NaN", "-Infinity"] if k % 9 == 0 else [100.0, 99.9, 99.0])
+        value = {"pair": rng.choice("ABC"), "price": rng.choice([100.0] * 30 + [0.0, "NaN", -1.0]), "ask": 100.05, "bid": bid}
+        value |= {"volume": 1, "size": 1, "rfq_volume": 1}
+        rows.append(record(value, value["pair"], 0, k, at(17 * k + rng.randrange(17)), "ticks.typed"))
+    updates = state.typed_updates(records_frame(spark, rows))
+    bounds = [F.lit(t).cast("timestamp") for t in (min(r[5] for r in rows), max(r[5] for r in rows))]
+    samples = defaultdict(dict)
+    for r in S.state_marks(updates, "timestamp", *bounds, 30).collect():
+        samples[r.pair][r.sample_time] = r
+    expected = set()
+    for pair, series in samples.items():
+        run = []
+        for time in [*sorted(series), None]:
+            r = series.get(time)
+            if r and r.price > 0 and r.spread > 0.002 * r.price:
+                run.append(r)
+                continue
+            held = [s.sample_time for s in run if (s.sample_time - run[0].sample_time).total_seconds() >= 100]
+            if held:
+                expected.add((pair, run[0].sample_time, held[0], time, max(s.spread / s.price for s in run)))
+            run = []
+    got = G.wide_spread_runs(S.state_spans(updates, "timestamp", *bounds, 30), 30, 0.002, 100).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected) > 5
+
+
 def test_exposition_of_an_instant(spark, tiny_dir, tmp_path):
     rows = state.exposition_at(spark, tiny_dir, target=f"{tmp_path}/text").collect()
     rows.sort(key=lambda r: r.line_no)

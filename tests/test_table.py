@@ -131,3 +131,26 @@ def test_deep_pages_equal_shallow_ones(store, monkeypatch):
     for (by, page), rows in want.items():
         got = TB.sorted_page(store, by, False, page, 2).orderBy("position").collect()
         assert str(got) == str(sorted(rows, key=lambda r: r.position))
+
+
+def test_change_feed_brings_a_copy_up_to_date(spark, store):
+    # Made-up saves: equal values, a change, a saved and deleted row, an unknown id and two new rows.
+    same = _store_rows()[1]
+    tick = lambda save, tick_id, pair: (save, at(9), tick_id, pair, 8, 1.0, 1.0, 1.0, 1.0, 1.0, None, at(9))
+    named = [
+        dict(zip(["id", "seq", "arrived_at", *TB.ENTITY_FIELDS], same)) | {"save_id": 1, "saved_at": at(9)},
+        *[dict(zip(["save_id", "saved_at", "id", *TB.ENTITY_FIELDS], row)) for row in
+          [tick(2, 3, "old"), tick(3, 3, "new"), tick(4, 5, "X"), tick(5, 99, "X"), tick(6, None, "N"), tick(7, None, None)]],
+    ]
+    saves = spark.createDataFrame([tuple(row.get(c) for c in TICK_SAVES.names) for row in named], TICK_SAVES)
+    wanted = [{"request_id": k, "requested_at": at(10), "action": "delete", "tick_id": i} for k, i in enumerate([5, 1, 98, 7, None])]
+    requests = spark.createDataFrame([tuple(row.get(c) for c in TICK_REQUESTS.names) for row in wanted], TICK_REQUESTS)
+    feed = TB.change_feed(store, saves, requests, F.lit(7))
+    rows = feed.collect()
+    assert sorted((r.change, r.save_id or 0, r.pair or "") for r in rows) == [
+        ("delete", 0, "A-EUR"), ("delete", 0, "A-EUR"), ("insert", 6, "N"), ("insert", 7, ""), ("update", 3, "new"),
+    ]
+    after = TB.apply_changes(store, feed).drop("id")
+    table, _ = TB.upsert(store, saves, F.lit(7))
+    kept = table.filter("origin = 'inserted' or id not in (1, 5)").select(*after.columns)
+    assert after.count() == kept.count() == 6 and after.exceptAll(kept).count() == 0

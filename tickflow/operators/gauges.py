@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 APPLICATION = "visualization-service"
@@ -76,6 +76,40 @@ def daily_rollup(spans: DataFrame, period_seconds: int) -> DataFrame:
     return rolled.select("metric", "pair", day, "samples", "low", "high", "mean", "last")
 
 
+def wide_spread_runs(spans: DataFrame, period_seconds: int, limit: float, hold_seconds: int) -> DataFrame:
+    """Times over which a pair's spread stayed above ``limit`` times its price for at least ``hold_seconds``.
+
+    ``spans`` are stretches of marks with one state, as ``state_spans`` gives them.
+    Stretches that follow each other without a gap are one run; its alert fires at the first
+    mark that is ``hold_seconds`` after the run's first, and clears at the first mark after the run.
+    NaN is never wide.  A pair has at most one stretch for each mark, so its
+    window is bounded by the length of the history, however many ticks it has.
+    """
+    price, spread = F.col("price"), F.col("spread")
+    wide = ~F.isnan(price) & ~F.isnan(spread) & (price > 0) & (spread > F.lit(limit) * price)
+    in_order = Window.partitionBy("pair").orderBy("first_mark")
+    gap = F.col("first_mark") != F.lag("last_mark").over(in_order) + 1
+    # A pair's last stretch has no stretch after it, so a run that it ends has not cleared.
+    followed = F.lead("first_mark").over(in_order)
+    known = spans.select("pair", "first_mark", "last_mark", wide.alias("wide"), F.try_divide(spread, price).alias("ratio"), followed.alias("next"))
+    numbered = known.filter("wide").withColumn("run", F.sum(F.coalesce(gap, F.lit(True)).cast("int")).over(in_order))
+    runs = numbered.groupBy("pair", "run").agg(
+        F.min("first_mark").alias("first"),
+        F.max("last_mark").alias("last"),
+        F.max_by(F.struct("next"), "first_mark")["next"].alias("cleared"),
+        F.max("ratio").alias("peak"),
+    )
+    marks = -(-hold_seconds // period_seconds)
+    time_of = lambda mark: F.timestamp_seconds(mark * period_seconds)
+    return runs.filter(F.col("last") - F.col("first") >= marks).select(
+        "pair",
+        time_of(F.col("first")).alias("wide_from"),
+        time_of(F.col("first") + marks).alias("fired_at"),
+        time_of(F.col("cleared")).alias("cleared_at"),
+        "peak",
+    )
+
+
 def _label_value(text: Column) -> Column:
     escaped = F.regexp_replace(text, r"\\", r"\\\\")
     escaped = F.regexp_replace(escaped, '"', '\\\\"')

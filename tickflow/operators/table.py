@@ -7,6 +7,8 @@ place.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,6 +166,33 @@ def delete_requested(store: DataFrame, requests: DataFrame) -> DataFrame:
     return store.join(requested_ids(requests, "delete"), "id", "left_anti")
 
 
+def change_feed(store: DataFrame, saves: DataFrame, requests: DataFrame, next_id: Column) -> DataFrame:
+    """What saves, and deletions after them, change in the table: one row per inserted, updated or deleted row.
+
+    Deletions name ids that the table held before the saves, so they never
+    reach inserted rows; an id that is saved and deleted gives a delete only.
+    A save of equal values gives nothing (null equals null, NaN equals NaN).
+    ``change`` is insert, update or delete, ``save_id`` the save that gave the values.
+    """
+    doomed = requested_ids(requests, "delete")
+    saved, _ = upsert(store, saves, next_id)
+    columns = ["id", "save_id", *STORE_COLUMNS[1:]]
+    inserted = saved.filter(F.col("origin") == "inserted").select(F.lit("insert").alias("change"), *columns)
+    before = store.select("id", *[F.col(c).alias(f"_old_{c}") for c in ENTITY_FIELDS])
+    replaced = saved.filter(F.col("origin") == "replaced").join(doomed, "id", "left_anti").join(before, "id")
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in ENTITY_FIELDS])
+    updated = replaced.filter(~same).select(F.lit("update").alias("change"), *columns)
+    deleted = store.join(doomed, "id", "left_semi").withColumn("save_id", F.lit(None).cast("bigint"))
+    return inserted.unionByName(updated).unionByName(deleted.select(F.lit("delete").alias("change"), *columns))
+
+
+def apply_changes(store: DataFrame, feed: DataFrame) -> DataFrame:
+    """A copy of the table brought up to date by a change feed."""
+    gone = feed.filter(F.col("change") != "insert").select("id")
+    present = feed.filter(F.col("change") != "delete").select(*STORE_COLUMNS)
+    return store.select(*STORE_COLUMNS).join(gone, "id", "left_anti").unionByName(present)
+
+
 def without_copies(store: DataFrame) -> DataFrame:
     """One row of those that agree in every column but ``id``, the one with the least id.
 

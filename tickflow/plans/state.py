@@ -153,10 +153,24 @@ def gauge_daily_rollup(spark: SparkSession, tables_dir: str, period_seconds: int
 
     The samples are those of ``gauge_samples`` from the first record to the last.
     """
+    return G.daily_rollup(_all_spans(spark, tables_dir, period_seconds), period_seconds)
+
+
+def wide_spread_alerts(
+    spark: SparkSession, tables_dir: str, limit: float = 0.002, hold_seconds: int = 300, period_seconds: int = 30
+) -> DataFrame:
+    """When an alert on spreads wider than ``limit`` times the price would have fired and cleared, per pair.
+
+    It watches the samples of ``gauge_samples`` from the first record to the last.
+    """
+    return G.wide_spread_runs(_all_spans(spark, tables_dir, period_seconds), period_seconds, limit, hold_seconds)
+
+
+def _all_spans(spark: SparkSession, tables_dir: str, period_seconds: int) -> DataFrame:
+    """Stretches of samples with one state, from the first record to the last."""
     records = typed_records(spark, tables_dir)
-    start, end = records.agg(F.min("timestamp"), F.max("timestamp")).first()
-    bounds = [F.lit(t).cast("timestamp") for t in (start, end)]
-    return G.daily_rollup(S.state_spans(typed_updates(records), "timestamp", *bounds, period_seconds), period_seconds)
+    bounds = [F.lit(t).cast("timestamp") for t in records.agg(F.min("timestamp"), F.max("timestamp")).first()]
+    return S.state_spans(typed_updates(records), "timestamp", *bounds, period_seconds)
 
 
 def exposition_at(

@@ -280,6 +280,16 @@ def ticks_delete(spark: SparkSession, tables_dir: str, target: str | None = None
     return spark.read.parquet(path)
 
 
+def tick_change_feed(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The changes that the entity saves and delete requests make to the tick table, written as a table."""
+    path = target or new_output_path(spark, "tick_change_feed")
+    rows = store(spark, tables_dir)
+    next_id = int(rows.agg(F.max("id")).first()[0] or 0) + 1
+    saves, requests = (read_table(spark, tables_dir, name) for name in ("tick_saves", "tick_requests"))
+    TB.change_feed(rows, saves, requests, F.lit(next_id)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def store_replayed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seqs the tick table holds more than once, and whether the copies agree."""
     return TB.replayed_batches(store(spark, tables_dir))
