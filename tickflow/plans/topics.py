@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.jsonfields import encode_object
 from tickflow.functions.times import iso_millis_text
 from tickflow.operators import normalize as N
+from tickflow.operators import quality as Q
 from tickflow.operators import records as R
 from tickflow.operators import typed as T
 from tickflow.operators.ordering import RECORD_ORDER, with_global_rank
@@ -59,8 +60,13 @@ def parse_tick_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accepted_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted typed ticks of the raw topic."""
+    return accepted_ticks_of(raw_records(spark, tables_dir))
+
+
+def accepted_ticks_of(records: DataFrame) -> DataFrame:
     """Accepted typed ticks with their record partition, offset and timestamp."""
-    return N.typed_ticks(checked_raw(raw_records(spark, tables_dir)), RECORD_COLUMNS)
+    return N.typed_ticks(checked_raw(records), RECORD_COLUMNS)
 
 
 def typed_values(ticks: DataFrame) -> DataFrame:
@@ -164,6 +170,14 @@ def cast_measures_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strict.select("partition", "offset", "price", "ask", "bid", "volume", "size", "rfq_volume", "failed_at")
 
 
+def reconcile(raw: DataFrame, typed: DataFrame) -> DataFrame:
+    """Accepted ticks of the raw topic that the typed topic lacks or holds too often, and those it should not hold.
+
+    ``raw`` and ``typed`` are topic records; a record captured twice counts once.
+    """
+    return Q.unequal_counts(accepted_ticks_of(raw), R.typed_record_values(R.distinct_records(typed)))
+
+
 def drop_null_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted typed ticks that carry a pair, the only ones that reach the pair state."""
     return accepted_ticks(spark, tables_dir).filter(F.col("pair").isNotNull())
