@@ -82,6 +82,13 @@ def drop_fields(df: DataFrame, names: list[str]) -> DataFrame:
     return df.drop(OBJ, *[f"_v_{n}" for n in names], *[f"_t_{n}" for n in names])
 
 
+def kind_of(value: Column) -> Column:
+    """JSON type of a VARIANT: string, number, boolean, null, object or array."""
+    t = F.schema_of_variant(value)
+    named = F.when(t == "VOID", "null").when(t.rlike(_NUMERIC_TYPE), "number")
+    return named.otherwise(F.lower(F.regexp_extract(t, "^[A-Z]+", 0)))
+
+
 def is_scalar(name: str) -> Column:
     """True when the field is absent, null, a string or a number."""
     t = type_col(name)

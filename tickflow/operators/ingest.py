@@ -13,6 +13,8 @@ Responses landed more than once share ``seq`` and count once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tickflow.functions.watchlist import watchlist_items
 from tickflow.operators.joins import broadcast_if_small
 from tickflow.operators.split import keep_where, settle
 from tickflow.schemas import RAW_TICK_TEXT
+from tickflow.session import materialize
 
 BODY_PAIR = "pair"
 TRADE_ID = "trade_id"
@@ -169,6 +172,32 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def field_types(responses: DataFrame) -> DataFrame:
+    """Each field that successful responses carry, per JSON type, with how many carry it, since when and until when.
+
+    ``field`` joins the names on the way to a value by ``/``, with ``~0`` for a name's own ``~`` and
+    ``~1`` for its ``/``.  Objects are entered at any depth, arrays are not.  Only the objects inside
+    objects are written between levels, and the counts fold before they are shuffled.
+    """
+    successful = distinct_responses(responses.filter(_status_ok(F.col("status"))))
+    parsed = J.with_fields(successful.select("arrived_at", "body"), F.col("body"), [])
+    inside = parsed.select("arrived_at", F.lit(None).cast("string").alias("path"), F.col(J.OBJ).alias("object"))
+    inside, levels = keep_where(inside, F.col("object").isNotNull()), []
+    while not levels or not inside.isEmpty():
+        fields = inside.select("arrived_at", "path", F.explode(F.variant_get("object", "$", "map<string,variant>")))
+        name = F.replace(F.replace("key", F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+        path = F.when(F.col("path").isNull(), name).otherwise(F.concat("path", F.lit("/"), name))
+        typed = settle(fields.select("arrived_at", path.alias("path"), F.col("value").alias("object"), J.kind_of(F.col("value")).alias("type")))
+        levels.append(typed.groupBy("path", "type").agg(
+            F.count(F.lit(1)).alias("responses"), F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")
+        ))
+        inside = materialize(typed.filter(F.col("type") == "object").drop("type"))
+    used = F.col("path").isin(BODY_PAIR, TRADE_ID, *RAW_TICK_TEXT)
+    return reduce(DataFrame.unionByName, levels).select(
+        F.col("path").alias("field"), "type", used.alias("used"), "responses", "first_at", "last_at"
+    )
+
+
 def duplicate_landings(responses: DataFrame) -> DataFrame:
     """Each ``seq`` landed more than once, with its number of copies."""
     # Copies agree in every column, so grouping by (seq, requested_pair) is

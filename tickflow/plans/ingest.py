@@ -118,6 +118,11 @@ def raw_topic_encode(spark: SparkSession, tables_dir: str, setting_id: int = 1)
     return raw_tick_values(ticks).select("seq", F.col("pair").cast("binary").alias("key"), "value")
 
 
+def response_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of all successful responses with their JSON types, to notice new or changed ones."""
+    return I.field_types(read_table(spark, tables_dir, "ticker_responses"))
+
+
 def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses landed more than once, with their number of copies."""
     return I.duplicate_landings(read_table(spark, tables_dir, "ticker_responses"))
