@@ -1,19 +1,23 @@
-"""Candles, forecasts and daily gauges against plain Python on small inputs."""
+"""Candles, forecasts, doubtful prices, correlations and daily gauges against plain Python on small inputs."""
 
 import datetime as dt
 import math
 import os
 import random
 from collections import defaultdict
+from pathlib import Path
 from statistics import mean
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import at, record, records_frame
+from tickflow import plans
 from tickflow.operators import gauges as G
 from tickflow.operators import prices as P
 from tickflow.operators import state as S
+from tickflow.operators.segments import with_recent
 from tickflow.plans import prices, state
 from tickflow.schemas import TICK_STORE
 
@@ -141,3 +145,74 @@ def test_exposition_of_an_instant(spark, tiny_dir, tmp_path):
     assert len({r.metric for r in rows}) == 7 and all(r.metric == rows[i - i % (pairs + 2)].metric for i, r in enumerate(rows))
     assert [r.value for r in spark.read.text(f"{tmp_path}/text").collect()] == [r.line for r in rows]
     assert state.exposition_at(spark, tiny_dir, "2020-01-01T00:00:00Z").count() == 0
+
+
+def _judged(spark, rows):
+    return {r.id: r for r in P.judge_prices(spark.createDataFrame(rows, TICK_STORE)).collect()}
+
+
+def test_wrong_prices_are_suspect_by_earlier_ticks_alone(spark):
+    rng = random.Random(5)
+    # Made-up ticks of two pairs over many hours; every 40th price is wrong, and one wrong tick is stored twice.
+    rows = []
+    for k in range(600):
+        price = (100.0, 0.003)[k % 2] * (1 + 0.004 * rng.random()) * (1.15 if k % 40 == 39 else 1.0)
+        rows.append((k, k, at(400 * k), "AB"[k % 2], k, price, 1.0, price, price, 1.0, None, at(400 * k)))
+    copy = next(r for r in rows if r[0] == 399)
+    rows += [(1000, *copy[1:]), (1001, 1, at(1), None, 1, 5.0, 1.0, 1.0, 1.0, 1.0, None, None),
+             (1002, 2, at(2), "A", 1, NAN, 1.0, 1.0, 1.0, 1.0, None, None), (1003, 3, at(3), "A", 1, 0.0, 1.0, 1.0, 1.0, 1.0, None, None)]
+    got = _judged(spark, rows)
+    assert got.keys() == {*range(600), 1000}
+    assert all(not r.suspect and r.tolerance is None for k, r in got.items() if k < 40)
+    assert {k for k, r in got.items() if r.suspect} == {*range(79, 600, 40), 1000}
+    assert {k: r.suspect for k, r in _judged(spark, [r for r in rows if r[1] < 300]).items()} == {
+        k: r.suspect for k, r in got.items() if k < 300
+    }
+    doubled = _judged(spark, [(*r[:5], 2 * r[5], *r[6:]) for r in rows])
+    assert {k: r.suspect for k, r in doubled.items()} == {k: r.suspect for k, r in got.items()}
+
+
+def test_recent_rows_cross_chunks(spark):
+    rng = random.Random(6)
+    rows = [(k, rng.choice("AAB"), at(k * rng.choice([1, 1, 1, 50]))) for k in range(200)]
+    frame = spark.createDataFrame(rows, "n long, key string, time timestamp")
+    got = with_recent(frame, "key", "time", ["time", "n"], F.col("n"), 5, 10).collect()
+    for key in "AB":
+        series = [n for n, k, time in sorted(rows, key=lambda r: (r[2], r[0])) if k == key]
+        assert {r.n: r.recent for r in got if r.key == key} == {n: series[max(0, i - 5) : i] for i, n in enumerate(series)}
+
+
+def test_wrong_prices_are_reported(spark, tmp_path):
+    rows = [(k, k, at(60 * k), "A", k, 9.0 if k == 50 else 7.0, 1.0, 7.0, 7.0, 1.0, None, at(60 * k)) for k in range(60)]
+    ticks = spark.createDataFrame(rows, TICK_STORE)
+    prices.flag_bad_prices(ticks.withColumn("faulty", F.col("id").isin(50, 55)), f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/shares").first() == (40, 0.5, 0.0)
+    assert [r.id for r in spark.read.parquet(f"{tmp_path}/out/suspects").collect()] == [50]
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/model").collect()] == [("A", 60, 0.07, 7.0)]
+
+
+def test_correlations_of_small_pairs(spark):
+    # Made-up prices: B mirrors A, C never changes, D begins one mark before the end.
+    series = {"A": [1, 2, 2, 8], "B": [8, 4, 4, 1], "C": [5, 5, 5, 5], "D": [None, None, 3, 4]}
+    rows = [(i, k, at(60 * k - 30), pair, None, float(p), 1.0, 1.0, 1.0, 1.0, None, None)
+            for i, (pair, k, p) in enumerate((pair, k, p) for pair, ps in series.items() for k, p in enumerate(ps) if p)]
+    rows.append((99, 9, at(180), "E", None, 1.0, 1.0, 1.0, 1.0, 1.0, None, None))
+    store = spark.createDataFrame(rows, TICK_STORE)
+    got = {(r.pair_a, r.pair_b): r for r in P.correlations(P.moves_by_mark(store.unionByName(store), 60)).collect()}
+    assert {k: r.moves for k, r in got.items()} == {("A", "B"): 3, ("A", "C"): 3, ("B", "C"): 3}
+    assert math.isclose(got["A", "B"].correlation, -1.0)
+    assert got["A", "C"].correlation is None and got["B", "C"].correlation is None
+    assert P.correlations(P.moves_by_mark(store.limit(0), 60)).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_correlations_match_reference_sql(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW tick_store AS SELECT * FROM read_parquet('{folder}/tick_store.parquet')")
+    sql = (Path(plans.__file__).parent / "correlated_pairs.sql").read_text()
+    want = {row[:2]: row[2:] for row in con.execute(sql).fetchall()}
+    got = {(r.pair_a, r.pair_b): (r.moves, r.correlation) for r in prices.correlated_pairs(spark, folder).collect()}
+    assert got.keys() == want.keys() and got
+    for key, (moves, value) in want.items():
+        assert got[key][0] == moves and (got[key][1] == value or math.isclose(got[key][1], value, abs_tol=1e-9))

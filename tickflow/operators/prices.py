@@ -1,12 +1,12 @@
-"""Candles and forecasts from the prices of stored ticks."""
+"""Candles, forecasts, doubtful prices and correlations from the prices of stored ticks."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.operators.segments import fit_chunk_seconds, with_previous
+from tickflow.operators.segments import fit_chunk_seconds, with_previous, with_recent
 
 
 def _finite(value: Column) -> Column:
@@ -117,3 +117,122 @@ def median_errors(predictions: DataFrame) -> DataFrame:
     """The median relative error of ``predicted`` and of ``last_price``, with the number of predictions."""
     errors = [F.median(F.abs(F.col(c) - F.col("price")) / F.col("price")).alias(f"{c}_error") for c in ("predicted", "last_price")]
     return predictions.agg(F.count(F.lit(1)).alias("predictions"), *errors)
+
+
+#: Ticks before a price that tell how its pair moves, and how many of the last ones it is compared with.
+KNOWN_TICKS, COMPARED_TICKS = 20, 3
+#: A price may differ from earlier ones by so many times the upper quartile of the pair's recent moves,
+#: but always by the first share of ``TOLERANCE`` and never by more than the second.
+MOVE_FACTOR, TOLERANCE = 5.0, (0.07, 0.10)
+
+
+def _apart(a: Column, b: Column) -> Column:
+    """How far two prices lie apart, as a share of the lesser one."""
+    return F.greatest(a / b, b / a) - 1
+
+
+def judge_prices(ticks: DataFrame) -> DataFrame:
+    """Add ``tolerance`` and ``suspect`` to each tick with a pair and a finite price above 0; others are left out.
+
+    A price is suspect when it lies further than the tolerance from each of
+    the last three ticks before it, so one wrong price does not discredit the
+    next.  The tolerance follows the moves among the pair's last 20 ticks.
+    Without that many the tolerance is null and the price is not suspect.
+    Only earlier ticks count, so later ones never change a verdict.  A tick
+    stored twice is not compared with its copy.
+    """
+    priced = ticks.filter(F.col("pair").isNotNull() & _finite(F.col("price")) & (F.col("price") > 0))
+    order = ["arrived_at", "seq", "id"]
+    known = with_recent(
+        priced, "pair", "arrived_at", order, F.struct("arrived_at", "seq", "price"), KNOWN_TICKS,
+        fit_chunk_seconds(priced, "pair", "arrived_at"),
+    )
+    moves = F.zip_with(
+        F.slice("recent", 1, KNOWN_TICKS - 1), F.slice("recent", 2, KNOWN_TICKS - 1), lambda a, b: _apart(a.price, b.price)
+    )
+    usual = F.element_at(F.array_sort(moves), KNOWN_TICKS * 3 // 4)
+    tolerance = F.greatest(F.lit(TOLERANCE[0]), F.least(F.lit(TOLERANCE[1]), usual * MOVE_FACTOR))
+    others = F.filter(F.array_distinct("recent"), lambda x: (x.arrived_at != F.col("arrived_at")) | (x.seq != F.col("seq")))
+    compared = F.slice(F.reverse(others), 1, COMPARED_TICKS)
+    return (
+        known.withColumn("tolerance", F.when(F.size("recent") == KNOWN_TICKS, tolerance))
+        .withColumn("compared", compared)
+        .withColumn(
+            "suspect",
+            F.col("tolerance").isNotNull()
+            & (F.size("compared") > 0)
+            & F.forall("compared", lambda x: _apart(x.price, F.col("price")) > F.col("tolerance")),
+        )
+        .drop("recent", "compared")
+    )
+
+
+def usual_moves(judged: DataFrame) -> DataFrame:
+    """What is known of each pair after its last tick: ``ticks``, ``tolerance`` and the last price that was not suspect."""
+    order = F.struct("arrived_at", "seq", "id")
+    return judged.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.max_by("tolerance", order).alias("tolerance"),
+        F.max_by("price", F.when(~F.col("suspect"), order)).alias("last_price"),
+    )
+
+
+def verdict_shares(judged: DataFrame) -> DataFrame:
+    """Shares of the ticks known to be ``faulty`` that are suspect, and of the others, among those with a tolerance."""
+    suspect = F.col("suspect").cast("double")
+    return judged.filter("tolerance is not null").agg(
+        F.count(F.lit(1)).alias("judged"),
+        F.avg(F.when(F.col("faulty"), suspect)).alias("faults_found"),
+        F.avg(F.when(~F.col("faulty"), suspect)).alias("false_alarms"),
+    )
+
+
+#: Logarithmic moves that differ by less are equal but for rounding.
+EQUAL_MOVES = 1e-12
+
+
+def moves_by_mark(store: DataFrame, step_seconds: int) -> DataFrame:
+    """Each pair's logarithmic price move at every mark: ``pair``, ``mark``, ``move``.
+
+    Marks are the multiples of the step since the epoch, by number, up to the
+    latest tick.  A price holds until the next one; a pair's first mark has no move.
+    """
+    ticks = store.filter(F.col("pair").isNotNull() & _finite(F.col("price")) & (F.col("price") > 0))
+    step, micros = F.lit(step_seconds * 1_000_000), F.unix_micros("arrived_at")
+    latest = ticks.agg(F.max(micros)).first()[0] or 0
+    last = latest // (step_seconds * 1_000_000)
+    at_marks = (
+        ticks.groupBy("pair", ((micros + F.pmod(-micros, step)) / step).cast("bigint").alias("first"))
+        .agg(F.max_by("price", F.struct("arrived_at", "seq", "id")).alias("price"))
+        .filter(F.col("first") <= last)
+    )
+    in_time = Window.partitionBy("pair").orderBy("first")
+    held = at_marks.select(
+        "pair",
+        "first",
+        (F.log("price") - F.log(F.lag("price").over(in_time))).alias("step_move"),
+        F.lead("first", 1, last + 1).over(in_time).alias("next"),
+    )
+    marks = held.withColumn("mark", F.explode(F.sequence("first", F.col("next") - 1)))
+    move = F.when(F.col("mark") == F.col("first"), F.col("step_move")).otherwise(0.0)
+    return marks.select("pair", "mark", move.alias("move")).filter("move is not null")
+
+
+def correlations(moves: DataFrame) -> DataFrame:
+    """Pearson correlation of the moves of every two pairs over the marks where both have one, if there are two or more.
+
+    Marks meet by an ordinary join, and its rows are folded into one for each
+    two pairs before they are shuffled.  Null when one of the two always moves alike.
+    """
+    # A fixed number of partitions, since few moves make many rows of the join.
+    dealt = moves.repartition(moves.sparkSession.sparkContext.defaultParallelism, "mark")
+    a, b = (dealt.select(F.col("pair").alias(f"pair_{x}"), "mark", F.col("move").alias(x)) for x in "ab")
+    pearson = F.covar_pop("a", "b") / (F.stddev_pop("a") * F.stddev_pop("b"))
+    varies = F.least(F.max("a") - F.min("a"), F.max("b") - F.min("b")) > EQUAL_MOVES
+    return (
+        a.join(b, "mark")
+        .filter("pair_a < pair_b")
+        .groupBy("pair_a", "pair_b")
+        .agg(F.count(F.lit(1)).alias("moves"), F.when(varies, pearson).alias("correlation"))
+        .filter("moves >= 2")
+    )

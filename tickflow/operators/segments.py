@@ -110,3 +110,34 @@ def with_prior_max(
     return joined.withColumn("prior_max", F.greatest("_local_max", "_in_max")).drop(
         "_chunk", "_local_max", "_in_max"
     )
+
+
+def with_recent(
+    df: DataFrame,
+    key: str,
+    ts_col: str,
+    order: list[str],
+    value: Column,
+    n: int,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+) -> DataFrame:
+    """Add ``recent``: ``value`` of the last ``n`` rows of the key before this one, oldest first.
+
+    ``value`` must not be null, ``order`` must be unique within a key, and
+    ``ts_col`` must not decrease along it.  Every chunk on record has a row, so
+    the last ``n`` chunks hold all that is carried into the next.
+    """
+    local = Window.partitionBy(key, "_chunk").orderBy(*order)
+    staged = df.withColumn("_chunk", chunk_of(F.col(ts_col), chunk_seconds)).withColumn("_value", value)
+    staged = staged.withColumn("_near", F.collect_list("_value").over(local.rowsBetween(-n, -1)))
+    ends = staged.groupBy(key, "_chunk").agg(
+        F.max_by(F.concat("_near", F.array("_value")), F.struct(*order)).alias("_end")
+    )
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(-n, -1)
+    carry = ends.select(key, "_chunk", _last(F.flatten(F.collect_list("_end").over(before)), n).alias("_carried"))
+    joined = staged.join(carry, [key, "_chunk"])
+    return joined.withColumn("recent", _last(F.concat("_carried", "_near"), n)).drop("_chunk", "_value", "_near", "_carried")
+
+
+def _last(values: Column, n: int) -> Column:
+    return F.slice(values, F.greatest(F.size(values) - n, F.lit(0)) + 1, n)

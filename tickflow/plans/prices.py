@@ -31,3 +31,24 @@ def forecast_next_price(
     predictions = P.predict_prices(moves.filter(F.col("arrived_at") >= instant(cut)), model)
     P.median_errors(predictions).write.parquet(f"{base}/errors")
     return predictions.select("id", "pair", "arrived_at", "last_price", "price", "predicted")
+
+
+def flag_bad_prices(ticks: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Judge each price by how its pair moved before, so that wrong ones can be kept from the gauges.
+
+    Under ``out_dir``, ``model`` gets what was learned of each pair and ``suspects`` the suspect
+    ticks.  Where it is known which ticks are ``faulty``, ``shares`` tells how many of them
+    were found and how many others were suspected.
+    """
+    base = out_dir or new_output_path(ticks.sparkSession, "flag_bad_prices")
+    judged = materialize(P.judge_prices(ticks))
+    P.usual_moves(judged).write.parquet(f"{base}/model")
+    judged.filter("suspect").write.parquet(f"{base}/suspects")
+    if "faulty" in judged.columns:
+        P.verdict_shares(judged).write.parquet(f"{base}/shares")
+    return judged
+
+
+def correlated_pairs(spark: SparkSession, tables_dir: str, step_seconds: int = 3600) -> DataFrame:
+    """How closely the prices of every two pairs move together, from one mark in time to the next."""
+    return P.correlations(materialize(P.moves_by_mark(store(spark, tables_dir), step_seconds)))
