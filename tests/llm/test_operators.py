@@ -210,6 +210,21 @@ def test_vectors_link_as_by_brute_force(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k, _, _ in odd)
 
 
+def test_links_are_found_where_all_vectors_lie_close(spark):
+    # Made-up vectors with a mean cosine of 0.9, each with a partner just above the threshold.
+    rng = np.random.default_rng(4)
+    unit = np.sqrt(0.1 / 64) * rng.normal(size=(400, 64)) + np.sqrt(0.9) * np.eye(64)[0]
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside = rng.normal(size=unit.shape)
+    aside -= (aside * unit).sum(1, keepdims=True) * unit
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    unit = np.concatenate([unit, 0.981 * unit + np.sqrt(1 - 0.981**2) * aside])
+    rows = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(unit)], "vec_id bigint, embedding array<double>, label int")
+    near = (unit @ unit.T >= 0.98).sum() - len(unit)
+    found = sum(r.n_links for r in vectorlinks.linked_vectors(rows).collect())
+    assert near >= 800 and 0.95 * near <= found <= near
+
+
 def test_likelihood_prefers_text_in_order(spark, empty):
     rng = random.Random(2)
     lines = ["the cat sat on the mat", "a dog ran to the park", "my friend sings in the hall"]

@@ -19,6 +19,8 @@ from tickflow.session import materialize
 #: Vectors that the rotation is learnt from, about, and steps of learning.
 LEARN_VECTORS, LEARN_STEPS = 5000, 40
 CODE_BITS, TABLES = 64, 6
+#: Keys get shorter until so many of the sampled pairs right at the threshold meet in some table.
+LEAST_RECALL = 0.95
 #: Largest slice of the vectors that meet in one table cell; larger cells are compared by pairs of slices.
 SLICE = 256
 
@@ -41,12 +43,34 @@ def _unit_vectors(column: pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _table_keys(bits: np.ndarray) -> np.ndarray:
-    """One number for each vector and table."""
-    parts = np.array_split(bits.astype(np.int64), TABLES, axis=1)
+def _table_keys(bits: np.ndarray, width: int) -> np.ndarray:
+    """One number for each vector and table, from the first ``width`` bits of the table's part of the code."""
+    parts = [part[:, :width] for part in np.array_split(bits.astype(np.int64), TABLES, axis=1)]
     return np.stack([part @ (1 << np.arange(part.shape[1])) for part in parts], 1)
 
 
+def key_width(units: np.ndarray, centre: np.ndarray, projection: np.ndarray, least_cosine: float) -> int:
+    """The most bits a key may have for pairs of the least cosine still to meet.
+
+    Where all vectors lie close together, their codes tell apart even near
+    copies, so keys must be shorter.  This is measured on pairs made of each
+    vector and its copy turned towards another one.  Without bits all
+    vectors of a label meet.
+    """
+    others = np.roll(units, 1, axis=0)
+    aside = others - (units * others).sum(1, keepdims=True) * units
+    length = np.linalg.norm(aside, axis=1)
+    some = length > 1e-6
+    units, aside = units[some], aside[some] / length[some, None]
+    turned = least_cosine * units + np.sqrt(max(0.0, 1 - least_cosine**2)) * aside
+    codes = [(v - centre) @ projection > 0 for v in (units, turned)]
+    for width in range(-(-projection.shape[1] // TABLES), 0, -1):
+        own, other = (_table_keys(code, width) for code in codes)
+        if not len(own) or (own == other).any(1).mean() >= LEAST_RECALL:
+            return width
+    return 0
+
+
 def linked_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least_cosine``.
 
@@ -56,8 +80,8 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     and ``kept``.  Rows whose label is null, or whose vector is null, empty,
     zero or has null or non-finite components, have no links.  Equal vectors
     are linked with each other and compared with the rest once.  Vectors of
-    different lengths are never linked.  A link is missed only if the codes
-    of the two differ in every part.
+    different lengths are never linked.  A link is missed only if the keys
+    of the two differ in every table, which ``key_width`` keeps rare.
     """
     value = F.col("embedding").cast("array<double>")
     sound = (
@@ -102,10 +126,11 @@ def _links_of_size(distinct: DataFrame, n: int, least_cosine: float) -> DataFram
     sample = distinct.filter(F.pmod("node", F.lit(1 << 20)) < min(1.0, LEARN_VECTORS / n) * (1 << 20)).orderBy("node").toPandas()
     learnt = _unit_vectors(pa.chunked_array([pa.array(sample["embedding"])])) if len(sample) > 1 else np.eye(int(distinct.first()["size"]))
     centre, projection = learn_rotation(learnt)
+    width = key_width(learnt, centre, projection, least_cosine)
 
     def encode(batches):
         for batch in batches:
-            keys = _table_keys((_unit_vectors(batch["embedding"]) - centre) @ projection > 0)
+            keys = _table_keys((_unit_vectors(batch["embedding"]) - centre) @ projection > 0, width)
             codes = pa.array(list(keys), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*batch.columns, codes], [*batch.schema.names, "keys"])
 
