@@ -17,6 +17,7 @@ together, and only sets outside the pool's largest class then meet all others.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -114,16 +115,22 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
+def _whole_texts(docs: DataFrame, words: int) -> DataFrame:
+    """The id of each row's set with its packed text, which takes a third of the room of the hashed shingles."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sets = [t for t in shingle_sets(*utf8_arrays(batch["text"]), words) if len(t)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_set_id, sets), pa.int64()), pa.array([t.tobytes() for t in sets], pa.binary())],
-                ["set_id", "tokens"],
-            )
+            data, starts = utf8_arrays(batch["text"])
+            ids = [_set_id(t) if len(t) else None for t in shingle_sets(data, starts, words)]
+            packed = [zlib.compress(data[a:b], 1) for a, b in zip(starts[:-1], starts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(packed, pa.binary())], ["set_id", "packed"])
+
+    return docs.select("text").mapInArrow(read, "set_id bigint, packed binary").filter("set_id is not null")
+
 
-    return docs.select("text").mapInArrow(read, "set_id bigint, tokens binary")
+def _unpacked_sets(packed: pa.ChunkedArray, words: int) -> list[np.ndarray]:
+    texts = [zlib.decompress(x) for x in packed.to_pylist()]
+    return list(shingle_sets(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), words))
 
 
 class SetGroup:
@@ -343,24 +350,24 @@ def _dealt_rest(members: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that connect all linked sets of each pool."""
-    sets = materialize(sets)
-    found = materialize(_links_in_groups(_dealt_apart(members, 0), sets, percent))
+    texts = materialize(texts)
+    found = materialize(_links_in_groups(_dealt_apart(members, 0), texts, words, percent))
     large = members.groupBy("root").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > SLICE_SETS).select("root")
     large = materialize(members.join(large, "root", "left_semi"))
     if large.isEmpty():
         return found
-    found = materialize(found.unionByName(_links_in_groups(_dealt_apart(large, 1), sets, percent)))
-    return found.unionByName(_links_in_groups(_dealt_rest(large, connected_components(found)), sets, percent))
+    found = materialize(found.unionByName(_links_in_groups(_dealt_apart(large, 1), texts, words, percent)))
+    return found.unionByName(_links_in_groups(_dealt_rest(large, connected_components(found)), texts, words, percent))
 
 
-def _links_in_groups(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_in_groups(dealt: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that connect all that is linked in each group, across slices where a group has two."""
 
     def join(table: pa.Table) -> pa.Table:
         ids, slices = table["set_id"].to_numpy(), table["slice"].to_numpy()
-        tokens = [np.frombuffer(t, np.uint64) for t in table["tokens"].to_pylist()]
+        tokens = _unpacked_sets(table["packed"], words)
         links = [np.zeros((0, 2), np.int64)]
         for rows in _groups(table):
             pairs = spanning_links([tokens[k] for k in rows], slices[rows], percent)
@@ -368,7 +375,7 @@ def _links_in_groups(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFra
         return pa.table(dict(zip("ab", np.concatenate(links).T)))
 
     calls = max(1, dealt.count() // CALL_SETS)
-    called = dealt.withColumn("call", F.pmod("group", F.lit(calls))).join(sets, "set_id")
+    called = dealt.withColumn("call", F.pmod("group", F.lit(calls))).join(texts, "set_id")
     return called.groupBy("call").applyInArrow(join, "a bigint, b bigint")
 
 
@@ -405,8 +412,8 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .distinct()
     )
     candidates = docs.join(broadcast_if_small(wanted), F.coalesce(docs.doc_id, nowhere) == wanted.wanted_id, "left_semi")
-    sets = _whole_sets(candidates, words).dropDuplicates(["set_id"])
-    found = connected_components(_links(members, sets, percent))
+    texts = _whole_texts(candidates, words).dropDuplicates(["set_id"])
+    found = connected_components(_links(members, texts, words, percent))
     classes = distinct.select("set_id", "first_id").join(
         found.withColumnRenamed("node", "set_id"), "set_id", "left"
     ).withColumn("class", F.coalesce("component", "set_id"))
