@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tickflow.llm import bytepairs, components, jaccardjoin, language, packing, personaldata
-from tickflow.llm import pseudolikelihood, repeats, replytrees, simhash, vectorlinks
+from tickflow.llm import pseudolikelihood, repeats, replytrees, simhash, vectorlinks, wordcache
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -210,6 +210,16 @@ def test_vectors_link_as_by_brute_force(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k, _, _ in odd)
 
 
+def test_word_cache_is_bounded_by_characters(monkeypatch):
+    monkeypatch.setattr(wordcache, "CACHE_CHARACTERS", 100)
+    cache = wordcache.CachedEncoder(lambda strings: [list(s.encode()) for s in strings])
+    for k in range(50):
+        texts = [f"  indented  {k} " + "x" * 40, f"a b {k % 3} a", ""]
+        ids, ends = cache.encode(texts)
+        assert [bytes(ids[a:b].astype(np.uint8)).decode() for a, b in zip(ends[:-1], ends[1:])] == texts
+        assert cache.characters < 200
+
+
 def test_links_are_found_where_all_vectors_lie_close(spark):
     # Made-up vectors with a mean cosine of 0.9, each with a partner just above the threshold.
     rng = np.random.default_rng(4)

@@ -80,7 +80,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     some = rows.filter(F.pmod("hash", F.lit(1 << 40)) < share[F.col("lang")] * (1 << 40))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     once = some.groupBy("lang", "hash").agg(F.min("text").alias("text")).withColumn("nth", nth)
-    sample = once.filter(F.col("nth") <= LEARN_TEXTS).select("text", "lang").toPandas().sort_values(["lang", "text"])
+    sample = once.filter(F.col("nth") <= LEARN_TEXTS).select("text", "lang", "hash").toPandas().sort_values(["lang", "hash"])
     languages = sorted(sample["lang"].unique())
     present = gram_presence(*utf8_arrays(pa.array(sample["text"], pa.string())))
     marks = sample.reset_index(drop=True).groupby("lang").head(LANDMARKS).index.to_numpy()
