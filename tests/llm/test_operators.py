@@ -102,6 +102,25 @@ def test_components_of_a_long_path(spark):
     assert got == {**{k: 0 for k in range(1, 61)}, 101: 100}
 
 
+def test_components_of_random_graphs_take_few_stages(spark):
+    rng = random.Random(4)
+    edges = [(rng.randrange(900), rng.randrange(900)) for _ in range(500)] + [(899, k) for k in range(0, 300, 7)]
+    label = list(range(900))
+    for _ in range(60):
+        for a, b in edges:
+            label[a] = label[b] = min(label[a], label[b])
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("components", "")
+    found = components.connected_components(spark.createDataFrame(edges * 2, "a bigint, b bigint").repartition(3))
+    stages = {s for job in tracker.getJobIdsForGroup("components") for s in tracker.getJobInfo(job).stageIds}
+    spark.sparkContext.setJobGroup("rest", "")
+    want = {k: least for k, least in enumerate(label) if least != k}
+    assert len(stages) <= 80
+    assert sorted(map(tuple, found.collect())) == sorted(want.items())
+    a, b = np.array(edges).T
+    assert dict(zip(*(x.tolist() for x in components.least_reached(a, b)))) == want
+
+
 def test_encoding_matches_the_public_tokenizer_and_decodes(docs, empty):
     public = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = bytepairs.decode_ids(bytepairs.encode_texts(docs)).collect()

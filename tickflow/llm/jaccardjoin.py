@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.components import connected_components
+from tickflow.llm.components import connected_components, least_reached
 from tickflow.llm.textarrays import mix, shingle_sets, small_batches, spans, utf8_arrays
 from tickflow.operators.joins import broadcast_if_small
 from tickflow.session import materialize
@@ -301,8 +301,7 @@ def _pools(members: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
         pairs = [np.zeros((2, 0), np.int64)]
         for rows in _groups(table):
             pairs.append(ids[np.stack([rows, rows[_possible_partners([bins[k] for k in rows], sizes[rows], percent)]])])
-        a, b = np.concatenate(pairs, 1)
-        return pa.table({"a": a[a != b], "b": b[a != b]})
+        return pa.table(dict(zip("ab", least_reached(*np.concatenate(pairs, 1)))))
 
     dealt = _dealt(members, SLICE_COUNTS).join(counts, "set_id")
     found = connected_components(dealt.groupBy("call").applyInArrow(connect, "a bigint, b bigint"))
@@ -372,7 +371,7 @@ def _links_in_groups(dealt: DataFrame, texts: DataFrame, words: int, percent: in
         for rows in _groups(table):
             pairs = spanning_links([tokens[k] for k in rows], slices[rows], percent)
             links.append(ids[rows[np.array(pairs, np.int64).reshape(-1, 2)]])
-        return pa.table(dict(zip("ab", np.concatenate(links).T)))
+        return pa.table(dict(zip("ab", least_reached(*np.concatenate(links).T))))
 
     calls = max(1, dealt.count() // CALL_SETS)
     called = dealt.withColumn("call", F.pmod("group", F.lit(calls))).join(texts, "set_id")
