@@ -121,6 +121,19 @@ def test_components_of_random_graphs_take_few_stages(spark):
     assert dict(zip(*(x.tolist() for x in components.least_reached(a, b)))) == want
 
 
+def test_few_counts_never_rule_out_a_link():
+    rng = np.random.default_rng(6)
+    for size, percent in ((30, 90), (800, 90), (1100, 80), (5000, 80)):
+        base = rng.integers(0, 2**63, size).astype(np.uint64)
+        change = size * (100 - percent) // (100 + percent)
+        sets = [base, *(np.append(base[change:], rng.integers(0, 2**63, change).astype(np.uint64)) for _ in range(9))]
+        sets += [base[: -(-size * percent // 100)], rng.integers(0, 2**63, size).astype(np.uint64)]
+        counts = [jaccardjoin._bin_counts(s, percent) for s in sets]
+        assert max(map(len, counts)) <= max(32, size / 8)
+        partners = jaccardjoin._possible_partners(counts, np.array([*map(len, sets)]), percent)
+        assert len(set(partners[:-1])) == 1 and (size < 99 or partners[-1] != partners[0])
+
+
 def test_encoding_matches_the_public_tokenizer_and_decodes(docs, empty):
     public = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = bytepairs.decode_ids(bytepairs.encode_texts(docs)).collect()

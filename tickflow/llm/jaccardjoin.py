@@ -73,9 +73,21 @@ def _least_overlap(size, percent: int):
     return -(-size * percent // 100)
 
 
-def _bin_counts(tokens: np.ndarray) -> np.ndarray:
-    """Shingles per hash bin, about six a bin.  Two sets differ in at least as many shingles as their counts do."""
-    bins = max(32, 1 << (len(tokens) // 6).bit_length())
+def _bins(size: int, percent: int) -> int:
+    """Hash bins, a power of two, whose counts tell sets of ``size`` shingles apart.
+
+    Counts of unrelated sets in k bins differ by 1.13 * sqrt(k * size) in all,
+    with a deviation of 0.85 * sqrt(size).  That is to lie five deviations above
+    the most by which linked sets differ.  More than a bin for six shingles is never needed.
+    """
+    apart = 2 * (100 - percent) / (100 + percent) * size**0.5
+    enough = int(((apart + 5 * 0.85) / 1.13) ** 2)
+    return max(32, 1 << min(enough, size // 6).bit_length())
+
+
+def _bin_counts(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles per hash bin.  Two sets differ in at least as many shingles as their counts do."""
+    bins = _bins(len(tokens), percent)
     counts = np.bincount((tokens & np.uint64(bins - 1)).astype(np.int64), minlength=bins)
     return np.minimum(counts, 255).astype(np.uint8)
 
@@ -91,7 +103,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for tokens in shingle_sets(*utf8_arrays(batch["text"]), words):
                 sizes.append(len(tokens))
                 ids.append(_set_id(tokens) if len(tokens) else None)
-                bins.append(_bin_counts(tokens).tobytes())
+                bins.append(_bin_counts(tokens, percent).tobytes())
                 order = levels[tokens >> shift]
                 if order.any():
                     tokens = tokens[np.argsort(order, kind="stable")]
