@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -281,6 +282,39 @@ def test_likelihood_prefers_text_in_order(spark, empty):
     assert pseudolikelihood.score_documents(empty, *pseudolikelihood.learn_model(empty)).count() == 0
 
 
+def test_chances_are_those_of_a_plain_softmax_but_come_faster():
+    rng = np.random.default_rng(3)
+    groups, size = pseudolikelihood.GROUPS, pseudolikelihood.GROUP_WORDS
+    context, target = rng.integers(0, groups * size + 1, (4096, 2 * pseudolikelihood.REACH)), rng.integers(0, groups * size, 4096)
+
+    def log_softmax(x):
+        x = x - x.max(-1, keepdims=True)
+        return x - np.log(np.exp(x).sum(-1, keepdims=True))
+
+    def plain(network):
+        weights, order = network.weights, np.argsort(target, kind="stable")
+        group, word = np.divmod(target[order], size)
+        hidden = np.tanh(weights["embed"][context[order]].reshape(len(order), -1) @ weights["hidden"])
+        hidden = np.append(hidden, np.ones((len(order), 1), np.float32), 1)
+        words = np.concatenate([hidden[group == g] @ weights["word"][g] for g in range(groups)])
+        each, result = np.arange(len(order)), np.empty(len(order), np.float32)
+        result[order] = log_softmax(hidden @ weights["group"])[each, group] + log_softmax(words)[each, word]
+        return result
+
+    def seconds(work, *given):
+        start = time.thread_time()
+        work(*given)
+        return time.thread_time() - start
+
+    for scale in (1, 100):  # the second gives values whose exponentials would overflow
+        network = pseudolikelihood.WindowNetwork(pseudolikelihood.first_weights() * np.float32(scale))
+        np.testing.assert_allclose(network.log_chances(context, target), plain(network), rtol=1e-4, atol=1e-3)
+    network = pseudolikelihood.WindowNetwork(pseudolikelihood.first_weights())
+    times = [(seconds(network.log_chances, context, target), seconds(plain, network)) for _ in range(15)]
+    fast, slow = map(min, zip(*times))
+    assert fast < 0.8 * slow
+
+
 def test_every_word_is_learnt_from_once():
     words = np.random.default_rng(1).integers(0, 50, 3000).astype(np.uint64)
     places = [pseudolikelihood.masked_words(words, nth) for nth in range(pseudolikelihood.ROUNDS)]

@@ -30,15 +30,18 @@ ROUNDS, STEP_WORDS, RATE = 2, 2048, 0.01
 #: Pieces that the weights are averaged in, and tasks whose pieces are summed at once.
 PIECES, SUMMED = 16, 64
 
+#: A bias is the last row of its weights.
 _SHAPES = {
     "embed": (GROUPS * GROUP_WORDS + 1, WIDTH),
     "hidden": (2 * REACH * WIDTH, HIDDEN),
-    "group": (HIDDEN, GROUPS),
-    "word": (GROUPS, HIDDEN, GROUP_WORDS),
-    "group_bias": (GROUPS,),
-    "word_bias": (GROUPS, GROUP_WORDS),
+    "group": (HIDDEN + 1, GROUPS),
+    "word": (GROUPS, HIDDEN + 1, GROUP_WORDS),
 }
 _ENDS = np.cumsum([int(np.prod(s)) for s in _SHAPES.values()])
+#: Weights changed at once and words scored at once, so few that all their values stay in the processor's cache.
+CHANGED, SCORED = 16384, 4096
+#: Values up to this size have exponentials whose sums neither vanish nor overflow.
+SAFE = 60
 
 
 def _named(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -47,14 +50,24 @@ def _named(flat: np.ndarray) -> dict[str, np.ndarray]:
 
 def first_weights() -> np.ndarray:
     """Small random weights; biases start at zero."""
-    flat = np.random.default_rng(2).normal(0, 0.1, _ENDS[-1]).astype(np.float32)
-    flat[_ENDS[3] :] = 0
+    flat, rng = np.zeros(_ENDS[-1], np.float32), np.random.default_rng(2)
+    weights = _named(flat)
+    for part in (weights["embed"], weights["hidden"], weights["group"][:-1], weights["word"][:, :-1]):
+        part[:] = rng.normal(0, 0.1, part.shape)
     return flat
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+def _choose(values: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-probability of each row's chosen column under a softmax.
+
+    Turns ``values`` into the probabilities times their sum, which comes second.
+    """
+    if max(values.max(), -values.min()) > SAFE:
+        values -= values.max(1, keepdims=True)
+    result = values[np.arange(len(chosen)), chosen]
+    np.exp(values, out=values)
+    total = values @ np.ones(values.shape[1], np.float32)
+    return result - np.log(total), total
 
 
 class WindowNetwork:
@@ -65,69 +78,71 @@ class WindowNetwork:
         self.weights = _named(self.flat)
         self.moments = np.zeros((2, len(flat)), np.float32)
         #: Memory that every step of learning uses again, since new pages cost more than the sums.
-        self.slope, self.change = np.zeros((2, len(flat)), np.float32)
+        self.slope, self.change = np.zeros(len(flat), np.float32), np.zeros(CHANGED, np.float32)
         self.steps = 0
 
-    def _forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inputs = self.weights["embed"][context].reshape(len(context), -1)
-        hidden = np.tanh(inputs @ self.weights["hidden"])
-        return inputs, hidden, _log_softmax(hidden @ self.weights["group"] + self.weights["group_bias"])
-
-    def _of_groups(self, hidden: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
-        """For targets in order of their groups, the values of all words in each one's group, and each group's rows."""
-        ends = np.searchsorted(target, np.arange(GROUPS + 1) * GROUP_WORDS)
-        groups = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b]
-        values = np.empty((len(target), GROUP_WORDS), np.float32)
-        for g, rows in groups:
-            np.matmul(hidden[rows], self.weights["word"][g], out=values[rows])
-            values[rows] += self.weights["word_bias"][g]
-        return values, groups
+    def _forward(self, context: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list]:
+        """For targets in order of their groups: each word's inputs and hidden values, the values of all groups
+        and of the words in its own group, and the rows of each group."""
+        inputs = self.weights["embed"].take(context, 0).reshape(len(context), -1)
+        hidden = np.ones((len(target), HIDDEN + 1), np.float32)
+        np.tanh(inputs @ self.weights["hidden"], out=hidden[:, :-1])
+        ends = np.searchsorted(target, np.arange(GROUPS + 1) * GROUP_WORDS).tolist()
+        parts = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b]
+        words = np.empty((len(target), GROUP_WORDS), np.float32)
+        for g, rows in parts:
+            np.matmul(hidden[rows], self.weights["word"][g], out=words[rows])
+        return inputs, hidden, hidden @ self.weights["group"], words, parts
 
     def log_chances(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        order, each = np.argsort(target.astype(np.uint16), kind="stable"), np.arange(len(target))
+        order = np.argsort(target.astype(np.uint16), kind="stable")
         target = target[order]
-        _, hidden, groups = self._forward(context[order])
-        words = _log_softmax(self._of_groups(hidden, target)[0])
+        _, _, groups, words, _ = self._forward(context[order], target)
         result = np.empty(len(target), np.float32)
-        result[order] = groups[each, target // GROUP_WORDS] + words[each, target % GROUP_WORDS]
+        result[order] = _choose(groups, target // GROUP_WORDS)[0] + _choose(words, target % GROUP_WORDS)[0]
         return result
 
     def learn(self, context: np.ndarray, target: np.ndarray) -> None:
         """One Adam step towards likelier targets."""
-        order, each = np.argsort(target.astype(np.uint16), kind="stable"), np.arange(len(target))
+        order, n = np.argsort(target.astype(np.uint16), kind="stable"), len(target)
         context, target = context[order], target[order]
-        self.slope[:] = 0
-        slope, n = _named(self.slope), len(target)
-        inputs, hidden, groups = self._forward(context)
-        error = np.exp(groups)
-        error[each, target // GROUP_WORDS] -= 1
-        slope["group"][:] = hidden.T @ error
-        slope["group_bias"][:] = error.sum(0)
-        back = error @ self.weights["group"].T
-        values, parts = self._of_groups(hidden, target)
-        error = np.exp(_log_softmax(values))
-        error[each, target % GROUP_WORDS] -= 1
-        slope["word_bias"][[g for g, _ in parts]] = np.add.reduceat(error, [rows.start for _, rows in parts])
+        slope = _named(self.slope)
+        inputs, hidden, groups, words, parts = self._forward(context, target)
+        for error, chosen in ((groups, target // GROUP_WORDS), (words, target % GROUP_WORDS)):
+            error *= 1 / (n * _choose(error, chosen)[1][:, None])
+            error[np.arange(n), chosen] -= np.float32(1 / n)
+        np.matmul(hidden.T, groups, out=slope["group"])
+        back, within = groups @ self.weights["group"][:-1].T, np.empty((n, HIDDEN), np.float32)
+        slope["word"][:] = 0
         for g, rows in parts:
-            slope["word"][g] = hidden[rows].T @ error[rows]
-            back[rows] += error[rows] @ self.weights["word"][g].T
-        back *= 1 - hidden**2
-        slope["hidden"][:] = inputs.T @ back
-        to_inputs = (back @ self.weights["hidden"].T).reshape(-1, WIDTH)
+            np.matmul(hidden[rows].T, words[rows], out=slope["word"][g])
+            np.matmul(words[rows], self.weights["word"][g, :-1].T, out=within[rows])
+        back += within
+        back *= 1 - hidden[:, :-1] ** 2
+        np.matmul(inputs.T, back, out=slope["hidden"])
+        to_inputs = (self.weights["hidden"] @ back.T).reshape(2 * REACH, WIDTH, n)
+        places = context.T.ravel()
         for k in range(WIDTH):
-            slope["embed"][:, k] = np.bincount(context.ravel(), to_inputs[:, k], len(slope["embed"]))
-        self.slope /= n
+            slope["embed"][:, k] = np.bincount(places, to_inputs[:, k].ravel(), len(slope["embed"]))
+        self._change()
+
+    def _change(self) -> None:
+        """Moments are sums in which older slopes fade, 10 and 100 times the means that they stand for."""
         self.steps += 1
-        for moment, share in zip(self.moments, (0.1, 0.01)):
-            np.subtract(self.slope, moment, out=self.change)
-            self.change *= share
-            moment += self.change
-            np.square(self.slope, out=self.slope)
-        np.sqrt(self.moments[1], out=self.change)
-        self.change += 1e-8
-        np.divide(self.moments[0], self.change, out=self.change)
-        self.change *= RATE * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
-        self.flat -= self.change
+        rate = np.float32(RATE * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps))
+        for low in range(0, len(self.flat), CHANGED):
+            part = slice(low, low + CHANGED)
+            slope, first, second, flat = self.slope[part], self.moments[0, part], self.moments[1, part], self.flat[part]
+            first *= 0.9
+            first += slope
+            slope *= slope
+            second *= 0.99
+            second += slope
+            change = np.sqrt(second, out=self.change[: len(slope)])
+            change += 1e-7
+            np.divide(first, change, out=change)
+            change *= rate
+            flat -= change
 
 
 class Vocabulary:
@@ -136,18 +151,21 @@ class Vocabulary:
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], order + 1
 
-    def windows(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's neighbours within its text, and its id."""
-        ids = np.zeros(len(hashes), np.int64)
+    def numbered(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, with ``REACH`` places without a word around each text, and where each word stands."""
+        places = np.arange(len(hashes)) + np.repeat(np.arange(1, len(bounds)) * REACH, np.diff(bounds))
+        ids = np.full(len(hashes) + len(bounds) * REACH, GROUPS * GROUP_WORDS)
         if len(self.hashes):
             at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            ids = np.where(self.hashes[at] == hashes, self.ids[at], 0)
-        text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        edge = np.full(REACH, -1)
-        around, owner = np.concatenate([edge, ids, edge]), np.concatenate([edge, text, edge])
-        offsets = [k for k in range(2 * REACH + 1) if k != REACH]
-        context = np.stack([np.where(owner[k : k + len(ids)] == text, around[k : k + len(ids)], GROUPS * GROUP_WORDS) for k in offsets], 1)
-        return context, ids
+            ids[places] = np.where(self.hashes[at] == hashes, self.ids[at], 0)
+        else:
+            ids[places] = 0
+        return ids, places
+
+
+def windows(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The neighbours within their text of the words at ``places``, and the ids of these words."""
+    return ids[places[:, None] + np.delete(np.arange(-REACH, REACH + 1), REACH)], ids[places]
 
 
 def _words(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -184,11 +202,10 @@ def _improved(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray, nth: in
         network, n, seen = WindowNetwork(flat), 0, 0
         for batch in small_batches(batches):
             for _, hashes, bounds in _words(batch):
-                context, target = words.windows(hashes, bounds)
+                ids, places = words.numbered(hashes, bounds)
                 masked = masked_words(hashes, nth)
-                for rows in np.split(masked, range(STEP_WORDS, len(masked), STEP_WORDS)):
-                    if len(rows):
-                        network.learn(context[rows], target[rows])
+                for low in range(0, len(masked), STEP_WORDS):
+                    network.learn(*windows(ids, places[masked[low : low + STEP_WORDS]]))
                 n, seen = n + len(masked), seen ^ int(hashes[:1].sum() >> np.uint64(2))
         pieces = [part.tobytes() for part in np.array_split(network.flat * np.float32(n), PIECES)] if n else []
         rows = len(pieces)
@@ -235,8 +252,8 @@ def _parts(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray) -> DataFra
         network, first = WindowNetwork(flat), TaskContext.get().partitionId() << 40
         for batch in small_batches(batches):
             for low, hashes, bounds in _words(batch):
-                context, target = words.windows(hashes, bounds)
-                parts = [network.log_chances(context[a : a + 16384], target[a : a + 16384]) for a in range(0, len(target), 16384)]
+                ids, places = words.numbered(hashes, bounds)
+                parts = [network.log_chances(*windows(ids, places[a : a + SCORED])) for a in range(0, len(places), SCORED)]
                 total = np.append(0, np.cumsum(np.concatenate([np.zeros(0), *parts])))
                 n = len(bounds) - 1
                 rows = np.arange(first + low, first + low + n)
@@ -244,12 +261,14 @@ def _parts(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray) -> DataFra
                 whole = [rows, mix(rows.astype(np.uint64)).view(np.int64), np.zeros(n, np.int64), batch["doc_id"].slice(low, n)]
                 whole += [np.diff(bounds), total[bounds[1:]] - total[bounds[:-1]]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in whole], names)
-                rare = np.flatnonzero(target == 0)
-                owner, word = np.repeat(rows, np.diff(bounds))[rare], hashes[rare]
-                order = np.lexsort((word, owner))
-                owner, word = owner[order], word[order]
-                new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (word[1:] != word[:-1]))[: len(word)])
-                found = [owner[new], word[new].view(np.int64), np.diff(new, append=len(word))]
+                rare = np.flatnonzero(ids[places] == 0)
+                # Short numbers of texts sort in a fraction of the time that whole ones take.
+                text, word = np.repeat(np.arange(n, dtype=np.min_scalar_type(n)), np.diff(bounds))[rare], hashes[rare]
+                order = np.argsort(word)
+                order = order[np.argsort(text[order], kind="stable")]
+                text, word = text[order], word[order]
+                new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (word[1:] != word[:-1]))[: len(word)])
+                found = [rows[text[new]], word[new].view(np.int64), np.diff(new, append=len(word))]
                 nothing = [pa.nulls(len(new), t) for t in (pa.int64(), pa.int64(), pa.float64())]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, found), *nothing], names)
             first += len(batch)
