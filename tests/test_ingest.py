@@ -6,6 +6,8 @@ import pytest
 
 from tests.helpers import at
 from tickflow.operators import ingest as I
+from tickflow.operators import state as S
+from tickflow.plans import ingest
 from tickflow.schemas import TICKER_RESPONSES, WATCH_SETTINGS
 
 TICK = {"price": "1.0", "size": "2", "bid": "0.9", "ask": "1.1", "volume": "5", "rfq_volume": "3",
@@ -113,3 +115,42 @@ def test_fields_that_do_not_count_and_numbers_as_written(spark):
         1: ("sent", "1"), 2: ("sent", "1.5"), 3: ("sent", "1.5"), 4: ("sent", "15e-1"),
         5: ("failed", None), 6: ("failed", None), 7: ("sent", "2.00"),
     }
+
+
+def test_pair_state_types_each_tick_once(spark, tiny_dir, monkeypatch):
+    plans, fold = [], S.fold_state
+
+    def folded(updates):
+        plans.append(updates._jdf.queryExecution().optimizedPlan().toString())
+        return fold(updates)
+
+    monkeypatch.setattr(S, "fold_state", folded)
+    ingest.responses_to_pair_state(spark, tiny_dir)
+    above_cache = plans[0].split("InMemoryRelation")
+    assert len(above_cache) > 1 and "RLIKE" not in above_cache[0]
+
+
+def test_pair_state_of_odd_responses(spark, tmp_path):
+    # Made up for the test.
+    rows = [
+        (1, at(1), "A-EUR", 200, json.dumps(TICK)),
+        (1, at(1), "A-EUR", 200, json.dumps(TICK)),
+        (2, at(2), "A-EUR", 200, json.dumps(TICK | {"price": "7", "rfq_volume": None})),
+        (3, at(3), "A-EUR", 200, json.dumps(TICK | {"ask": "x"})),
+        (4, at(4), "A-EUR", 200, None),
+        (5, at(5), "A-EUR", None, json.dumps(TICK)),
+        (6, None, "C-EUR", 200, json.dumps(TICK | {"time": None})),
+        (7, at(7), None, 200, json.dumps(TICK)),
+        (None, None, "C-EUR", 200, "[1]"),
+    ]
+    spark.createDataFrame(rows, TICKER_RESPONSES).write.parquet(f"{tmp_path}/ticker_responses.parquet")
+    settings = [(1, "all", "A-EUR, C-EUR", at(0))]
+    spark.createDataFrame(settings, WATCH_SETTINGS).write.parquet(f"{tmp_path}/watch_settings.parquet")
+    state = ingest.responses_to_pair_state(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
+    assert [tuple(r) for r in state.collect()] == [("A-EUR", 7.0, 1.1, 0.9, 5.0, 2.0, 3.0, 1.1 - 0.9)]
+    audit = spark.read.parquet(f"{tmp_path}/out/audit").select("seq", "outcome").collect()
+    assert sorted(map(tuple, audit), key=str) == [
+        (1, "sent"), (2, "sent"), (3, "sent"), (4, "empty"), (5, "failed"), (6, "sent"), (None, "failed")
+    ]
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejects").select("seq", "pair", "reason").collect()
+    assert sorted(map(tuple, rejects)) == [(3, "A-EUR", "ask"), (6, "C-EUR", "time")]

Pair state types each tick once (responses_to_pair_state)

Symptom: the numbers and times of every published tick were parsed twice, once for the rejects and once for the pair state.
Evidence: two stages read the same cached responses and ran the same parsing, 20 and 16 s of CPU time on 622,500 responses in Spark's event log.
Fix: the typed ticks are cached and feed both outputs; the cached responses no longer carry the body and other columns that nobody reads. responses_to_gauge_samples shares the code and changes alike.
Effect: at 1 GB of input CPU 797 -> 676 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 2.42 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2653 -> 2320 s, shuffle 3.39 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 29.11 -> 14.07 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 614 -> 613 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.07 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -14,12 +14,15 @@ from tickflow.operators import quality as Q
 from tickflow.operators import state as S
 from tickflow.operators.segments import fit_chunk_seconds
 from tickflow.operators.split import keep_where, settle
+from tickflow.schemas import RAW_TICK_TEXT
 from tickflow.session import materialize, new_output_path
 from tickflow.sources.tables import read_table
 from tickflow.sources.topics import keyed_records, write_records
 
 RAW_TOPIC = "ticks.raw"
 RAW_TOPIC_PARTITIONS = 12
+#: What the audit and the ticks need of a classified response; the body is not among it.
+AUDIT_AND_TICK_SOURCE = ["seq", "arrived_at", "requested_pair", "outcome", "trade_id", *RAW_TICK_TEXT]
 
 
 def _inputs(spark: SparkSession, tables_dir: str, setting_id: int) -> tuple[DataFrame, DataFrame]:
@@ -182,8 +185,7 @@ def accepted_response_ticks(classified: DataFrame) -> DataFrame:
     return settle(parsed.withColumn("reason", reason))
 
 
-def _response_updates(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    checked = accepted_response_ticks(classified)
+def _response_updates(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = keep_where(checked, F.col("reason").isNull())
     rejected = keep_where(checked, F.col("reason").isNotNull()).select("seq", "arrived_at", "pair", "reason")
     return S.updates_from_accepted(accepted, F.col("seq")), rejected
@@ -198,13 +200,15 @@ def responses_to_pair_state(
     returns the state read back.
     """
     base = out_dir or new_output_path(spark, "responses_to_pair_state")
-    classified = _classified(spark, tables_dir, setting_id).persist()
+    classified = _classified(spark, tables_dir, setting_id).select(*AUDIT_AND_TICK_SOURCE).persist()
+    checked = accepted_response_ticks(classified).persist()
     try:
         I.audit(classified).write.mode("errorifexists").parquet(f"{base}/audit")
-        updates, rejected = _response_updates(classified)
+        updates, rejected = _response_updates(checked)
         rejected.write.mode("errorifexists").parquet(f"{base}/rejects")
         S.fold_state(updates).write.mode("errorifexists").parquet(f"{base}/pair_state")
     finally:
+        checked.unpersist()
         classified.unpersist()
     return spark.read.parquet(f"{base}/pair_state")
 
@@ -220,14 +224,16 @@ def responses_to_gauge_samples(
 ) -> DataFrame:
     """The 30-second gauge series of every watched pair straight from the landed responses."""
     base = out_dir or new_output_path(spark, "responses_to_gauge_samples")
-    classified = _classified(spark, tables_dir, setting_id).persist()
+    classified = _classified(spark, tables_dir, setting_id).select(*AUDIT_AND_TICK_SOURCE).persist()
+    checked = accepted_response_ticks(classified).persist()
     try:
         I.audit(classified).write.mode("errorifexists").parquet(f"{base}/audit")
-        updates, rejected = _response_updates(classified)
+        updates, rejected = _response_updates(checked)
         rejected.write.mode("errorifexists").parquet(f"{base}/rejects")
         marks = S.state_marks(updates, "arrived_at", instant(start), instant(end), period_seconds)
         G.gauge_samples(marks).write.mode("errorifexists").parquet(f"{base}/samples")
     finally:
+        checked.unpersist()
         classified.unpersist()
     return spark.read.parquet(f"{base}/samples")
 
