@@ -426,3 +426,11 @@ def test_rules_on_very_long_runs_of_digits():
     zeros, run = "0" * 5000 + "1.2.3.4", "7" * 1_000_000
     assert personaldata.rule_spans(zeros)["ip"] == [(0, len(zeros))]
     assert not any(personaldata.rule_spans(f"{run} {run}.1.2 +{run}").values())
+
+
+def test_shared_shingles_are_found_in_one_shuffle(spark):
+    rows = [(3, [7, 8]), (1, [7]), (2, [8, 9]), (5, [7, 8]), (4, []), (6, None), (9, [11])]
+    sharing = jaccardjoin._sharing(spark.createDataFrame(rows, "set_id bigint, prefix array<bigint>"))
+    assert sorted(map(tuple, sharing.collect())) == [(1, 1), (2, 2), (3, 1), (3, 2), (5, 1), (5, 2)]
+    plan = sharing._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.components import connected_components, least_reached
@@ -145,6 +145,18 @@ def _unpacked_sets(packed: pa.ChunkedArray, words: int) -> list[np.ndarray]:
     return list(shingle_sets(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), words))
 
 
+def _sharing(distinct: DataFrame) -> DataFrame:
+    """Each set with the ``root``, the least set, of every prefix shingle that it shares with another set.
+
+    Few shingles are shared, so a window finds the roots where the shingles
+    are; a join with the roots would shuffle all shingles once more.
+    """
+    postings = distinct.select("set_id", F.explode("prefix").alias("token"))
+    same = Window.partitionBy("token")
+    roots = postings.select("set_id", F.min("set_id").over(same).alias("root"), F.max("set_id").over(same).alias("last"))
+    return roots.filter("root <> last").select("set_id", "root").distinct()
+
+
 class SetGroup:
     """Sets of one group, indexed so that the sets similar to any of them are found."""
 
@@ -405,14 +417,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     distinct = signed.filter("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), *(F.any_value(c).alias(c) for c in ("n_shingles", "prefix", "bins"))
     )
-    postings = distinct.select("set_id", F.explode("prefix").alias("token"))
-    roots = (
-        postings.groupBy("token")
-        .agg(F.min("set_id").alias("root"), F.max("set_id").alias("last"))
-        .filter("root <> last")
-        .select("token", "root")
-    )
-    sharing = materialize(postings.join(roots, "token").select("set_id", "root").distinct())
+    sharing = materialize(_sharing(distinct))
     members = materialize(_pools(sharing, distinct.select("set_id", "n_shingles", "bins"), percent))
     nowhere = F.lit(-(2**63)).cast("bigint")
     wanted = (
